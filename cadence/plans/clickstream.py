@@ -174,3 +174,55 @@ def json_schema_inference(spark: SparkSession, path: str) -> DataFrame:
     """The raw JSON event log read with a schema inferred from the data."""
     return read_json_inferred(spark, path)
 
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+VALID_USER_EVENTS_SQL = "SELECT * FROM event_log WHERE userId IS NOT NULL AND userId <> ''"
+EVENT_LOG_DEDUP_SQL = "SELECT DISTINCT * FROM event_log"
+DISTINCT_PAGES_SQL = "SELECT DISTINCT page FROM event_log"
+FEMALE_USER_COUNT_SQL = "SELECT count(DISTINCT userId) AS users FROM event_log WHERE gender = 'F' AND userId <> ''"
+PLAYS_PER_HOUR_SQL = """
+SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, count(*) AS plays FROM event_log WHERE page = 'NextSong'
+GROUP BY 1"""
+MOST_PLAYED_ARTISTS_SQL = """
+WITH c AS (SELECT artist, count(*) AS plays FROM event_log WHERE page = 'NextSong' AND artist IS NOT NULL
+           GROUP BY artist)
+SELECT artist, plays FROM c WHERE plays = (SELECT max(plays) FROM c)"""
+TOP_PLAYED_ARTISTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist) AS INTEGER) AS rank, artist, plays
+FROM (SELECT artist, count(*) AS plays FROM event_log WHERE page = 'NextSong' AND artist IS NOT NULL
+      GROUP BY artist) ORDER BY plays DESC, artist LIMIT 10"""
+SONG_TITLE_COUNTS_SQL = """
+SELECT lower(song) AS title, count(*) AS plays FROM event_log WHERE page = 'NextSong' AND song IS NOT NULL
+GROUP BY 1"""
+EVENT_LOG_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max "
+    f"FROM event_log" for c in PROFILE_COLS)
+PAGES_NOT_VISITED_BY_GUESTS_SQL = """
+SELECT DISTINCT page FROM event_log WHERE page IS NOT NULL
+EXCEPT SELECT page FROM event_log WHERE userId = ''"""
+PAGES_NOT_VISITED_BY_USER_SQL = """
+SELECT DISTINCT page FROM event_log WHERE page IS NOT NULL
+EXCEPT SELECT page FROM event_log WHERE userId = '7'"""
+DOWNGRADE_PHASE_SQL = """
+SELECT userId, ts, page,
+       sum(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY userId ORDER BY ts DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
+FROM event_log WHERE userId IS NOT NULL AND userId <> ''"""
+HOME_PERIODS_SQL = """
+SELECT userId, ts, sessionId, itemInSession, page,
+       sum(CASE WHEN page = 'Home' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+FROM event_log WHERE page IN ('NextSong', 'Home')"""
+AVG_PLAYS_BETWEEN_HOME_SQL = f"""
+SELECT avg(n) AS avg_plays FROM (
+    SELECT userId, period, count(*) AS n FROM ({HOME_PERIODS_SQL}) WHERE page = 'NextSong' GROUP BY userId, period)"""
+USER_EVENT_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, page NULLS FIRST, song NULLS FIRST,
+                                   artist NULLS FIRST, level NULLS FIRST) AS seq,
+       ts, sessionId, itemInSession, page, song, artist, level
+FROM event_log WHERE userId = '7'"""

@@ -558,3 +558,100 @@ def star_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     star = upsert_pipeline(spark, [load_log(spark, root)], [load_catalog(spark, root)],
                            scratch_path(spark, "upsert-star"))
     return star.facts()
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+_PARTS_SQL = ("CAST(hour(t) AS INTEGER) AS hour, CAST(day(t) AS INTEGER) AS day, "
+              "CAST(weekofyear(t) AS INTEGER) AS week, CAST(month(t) AS INTEGER) AS month, "
+              "CAST(year(t) AS INTEGER) AS year")
+DIM_TIME_PLAYS_SQL = f"""
+SELECT t AS start_time, {_PARTS_SQL}, CAST(isodow(t) - 1 AS INTEGER) AS weekday
+FROM (SELECT DISTINCT epoch_ms(ts) AS t FROM event_log WHERE page = 'NextSong')"""
+DIM_TIME_ALL_EVENTS_SQL = f"""
+SELECT t AS start_time, {_PARTS_SQL}, CAST(dayofweek(t) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT epoch_ms(ts) AS t FROM event_log)"""
+LAKE_TIME_TABLE_SQL = f"""
+SELECT t AS start_time, {_PARTS_SQL}, CAST(dayofweek(t) + 1 AS INTEGER) AS weekday
+FROM (SELECT epoch_ms(ts - ts % 1000) AS t FROM (SELECT DISTINCT * FROM event_log) WHERE page = 'NextSong')"""
+LAKE_SONGS_PARTITIONED_SQL = """
+SELECT song_id, title, duration, year, artist_id FROM (SELECT DISTINCT * FROM song_catalog)"""
+DIM_USERS_UPSERT_SQL = """
+WITH p AS (
+    SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS rf,
+              row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS rl
+    FROM event_log WHERE page = 'NextSong' AND userId <> '')
+SELECT TRY_CAST(f.userId AS BIGINT) AS user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender,
+       l.level
+FROM p f JOIN p l ON f.userId = l.userId AND f.rf = 1 AND l.rl = 1"""
+DIM_USERS_DISTINCT_SQL = """
+SELECT DISTINCT TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM event_log WHERE userId <> ''"""
+DIM_SONGS_DISTINCT_SQL = "SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog"
+USER_LEVEL_CONFLICTS_SQL = f"""
+SELECT user_id, count(*) AS rows, count(DISTINCT level) AS levels FROM ({DIM_USERS_DISTINCT_SQL})
+GROUP BY user_id HAVING count(*) >= 2"""
+CATALOG_KEY_VIOLATIONS_SQL = """
+WITH r AS (SELECT song_id, count(*) AS rows FROM song_catalog GROUP BY song_id),
+     v AS (SELECT song_id, count(*) AS versions FROM (SELECT DISTINCT * FROM song_catalog) GROUP BY song_id)
+SELECT r.song_id, r.rows, v.versions FROM r JOIN v ON r.song_id IS NOT DISTINCT FROM v.song_id
+WHERE r.rows >= 2 OR r.song_id IS NULL"""
+PLAY_MATCH_COVERAGE_SQL = """
+SELECT count(*) AS plays, count(*) FILTER (WHERE m) AS matched, count(*) FILTER (WHERE NOT m) AS unmatched
+FROM (SELECT EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = e.song AND c.artist_name = e.artist
+                     AND c.duration = e.length) AS m
+      FROM event_log e WHERE e.page = 'NextSong')"""
+TOP_ARTISTS_BY_HOUR_LEVEL_SQL = """
+WITH p AS (SELECT DISTINCT * FROM event_log), c AS (SELECT DISTINCT * FROM song_catalog),
+     sp AS (SELECT CAST(hour(epoch_ms(p.ts - p.ts % 1000)) AS INTEGER) AS hour, p.level, c.artist_id
+            FROM p JOIN c ON c.title = p.song AND c.artist_name = p.artist WHERE p.page = 'NextSong'),
+     cnt AS (SELECT hour, level, artist_id, count(*) AS plays FROM sp GROUP BY hour, level, artist_id),
+     mx AS (SELECT hour, level, max(plays) AS m FROM cnt GROUP BY hour, level),
+     nm AS (SELECT artist_id, min(artist_name) AS artist_name FROM song_catalog GROUP BY artist_id)
+SELECT cnt.hour, cnt.level, cnt.artist_id, nm.artist_name, cnt.plays
+FROM cnt JOIN mx ON cnt.hour = mx.hour AND cnt.level = mx.level AND cnt.plays = mx.m
+LEFT JOIN nm ON cnt.artist_id = nm.artist_id"""
+LAKE_STAR_BUILD_SQL = """
+WITH p AS (SELECT DISTINCT * FROM event_log), c AS (SELECT DISTINCT * FROM song_catalog)
+SELECT epoch_ms(p.ts - p.ts % 1000) AS start_time, TRY_CAST(p.userId AS BIGINT) AS user_id, p.level, c.song_id,
+       c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+       CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
+FROM p JOIN c ON c.title = p.song AND c.artist_name = p.artist WHERE p.page = 'NextSong'"""
+HOURLY_STAR_RELOAD_SQL = """
+SELECT md5(CAST(e.sessionId AS VARCHAR) || strftime(epoch_ms(e.ts - e.ts % 1000), '%Y-%m-%d %H:%M:%S'))
+           AS songplay_id,
+       epoch_ms(e.ts - e.ts % 1000) AS start_time, TRY_CAST(e.userId AS BIGINT) AS user_id, e.level, c.song_id,
+       c.artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM event_log e LEFT JOIN song_catalog c
+  ON c.title = e.song AND c.artist_name = e.artist AND round(c.duration) = round(e.length)
+WHERE e.page = 'NextSong'"""
+STAR_HAS_ROWS_CHECK_SQL = f"""
+SELECT 'songplays' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM ({HOURLY_STAR_RELOAD_SQL})
+UNION ALL SELECT 'users', count(*), count(*) > 0 FROM (
+    SELECT DISTINCT TRY_CAST(userId AS BIGINT), firstName, lastName, gender, level FROM event_log
+    WHERE page = 'NextSong' AND userId <> '')
+UNION ALL SELECT 'songs', count(*), count(*) > 0 FROM (
+    SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog)
+UNION ALL SELECT 'artists', count(*), count(*) > 0 FROM (
+    SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog)
+UNION ALL SELECT 'time', count(*), count(*) > 0 FROM (
+    SELECT DISTINCT epoch_ms(ts - ts % 1000) FROM event_log WHERE page = 'NextSong')"""
+STAR_UPSERT_MERGE_SQL = """
+WITH m AS (SELECT title, artist_name, duration, min({'s': song_id, 'a': artist_id}) AS s
+           FROM song_catalog GROUP BY title, artist_name, duration),
+     f AS (SELECT e.ts, e.sessionId, e.itemInSession, epoch_ms(e.ts) AS start_time,
+                  TRY_CAST(e.userId AS BIGINT) AS user_id, e.level, m.s.s AS song_id, m.s.a AS artist_id,
+                  e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+           FROM event_log e LEFT JOIN m ON m.title = e.song AND m.artist_name = e.artist AND m.duration = e.length
+           WHERE e.page = 'NextSong')
+SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, start_time NULLS FIRST, user_id NULLS FIRST,
+                                   level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
+                                   session_id NULLS FIRST, location NULLS FIRST, user_agent NULLS FIRST)
+           AS songplay_id,
+       start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+FROM f"""
+USER_SURROGATE_KEYS_SQL = """
+SELECT user_id, epoch_ms(first_ms) AS first_ts, row_number() OVER (ORDER BY first_ms, user_id) AS user_key
+FROM (SELECT TRY_CAST(userId AS BIGINT) AS user_id, min(ts) AS first_ms FROM event_log
+      WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1)"""

@@ -85,3 +85,10 @@ def song_listeners(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "song-listeners")
     write_query_table(listeners(_plays_with_artist(spark, root)), out, ["song"], ["session_id", "item_in_session"])
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating the same answer, used by the tests.
+EVENT_CSV_CONSOLIDATE_SQL = """
+SELECT artist, firstName, gender, CAST(itemInSession AS VARCHAR) AS itemInSession, lastName,
+       CAST(length AS VARCHAR) AS length, level, location, CAST(sessionId AS VARCHAR) AS sessionId, song, userId
+FROM event_log WHERE artist IS NOT NULL AND artist <> ''"""

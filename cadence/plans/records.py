@@ -140,3 +140,25 @@ def albums_of_year_lookup(spark: SparkSession, root: str, year: int = 2020) -> D
     found = key_lookup(spark.read.parquet(out), year=year)
     numbered = number_rows(found, ["artist_name", "album_name", "city"], col="pos")
     return numbered.select("pos", "year", "artist_name", "album_name", "city")
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+ALBUMS_FIRST_NORMAL_FORM_SQL = """
+SELECT transaction_id, customer_name, cashier_name, year, CAST(pos - 1 AS INTEGER) AS position, album_name
+FROM (SELECT transaction_id, customer_name, cashier_name, year,
+             generate_subscripts(albums_purchased, 1) AS pos, unnest(albums_purchased) AS album_name
+      FROM album_orders)"""
+TRANSACTIONS_SECOND_NORMAL_FORM_SQL = """
+SELECT DISTINCT transaction_id, customer_name, cashier_name, year FROM album_orders"""
+ALBUMS_REJOINED_SQL = f"""
+SELECT t.transaction_id, t.customer_name, t.cashier_name, t.year, i.position, i.album_name
+FROM ({TRANSACTIONS_SECOND_NORMAL_FORM_SQL}) t
+JOIN (SELECT DISTINCT transaction_id, position, album_name FROM ({ALBUMS_FIRST_NORMAL_FORM_SQL})) i
+  ON t.transaction_id = i.transaction_id"""
+TRANSACTION_AMOUNTS_SQL = """
+SELECT transaction_id, customer_name, cashier_name, year, amount_spent FROM (SELECT DISTINCT * FROM album_orders)"""
+CASHIER_SALES_SQL = f"""
+SELECT cashier_name, CAST(sum(amount_spent) AS DECIMAL(20,2)) AS total FROM ({TRANSACTION_AMOUNTS_SQL})
+GROUP BY cashier_name"""

@@ -247,3 +247,97 @@ def orphan_sales_check(spark: SparkSession, root: str) -> DataFrame:
                                      "movie": ("l_partkey", part, "p_partkey")})
     cust = check_foreign_keys(with_order, {"customer": ("o_custkey", customer, "c_custkey")})
     return checks.unionByName(cust).select("reference", "orphans")
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+_PAY = """
+    SELECT CAST(l.l_extendedprice AS DECIMAL(18,2)) AS amount, CAST(l.l_shipdate AS DATE) AS payment_date,
+           l.l_partkey, l.l_suppkey, o.o_custkey, c.c_mktsegment, n.n_name AS city, n.n_regionkey,
+           n.n_name || ' ' || c.c_mktsegment AS district
+    FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN customer c ON o.o_custkey = c.c_custkey
+    JOIN nation n ON c.c_nationkey = n.n_nationkey"""
+_DAILY = f"""
+    SELECT p.*, CAST(day(p.payment_date) AS INTEGER) AS day, pt.p_type AS rating, pt.p_name AS title,
+           r.r_name AS country
+    FROM ({_PAY}) p JOIN part pt ON p.l_partkey = pt.p_partkey JOIN region r ON p.n_regionkey = r.r_regionkey"""
+
+
+def _top20_sql(dim: str, where: str = "TRUE") -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, day, rating, {dim}) AS INTEGER) AS rank, day, rating, {dim},
+       revenue
+FROM (SELECT day, rating, {dim}, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue FROM ({_DAILY}) WHERE {where}
+      GROUP BY day, rating, {dim})
+ORDER BY revenue DESC, day, rating, {dim} LIMIT 20"""
+
+
+REVENUE_DAY_RATING_CITY_TOP20_SQL = _top20_sql("city")
+REVENUE_ROLL_UP_COUNTRY_SQL = _top20_sql("country")
+REVENUE_DRILL_DOWN_DISTRICT_SQL = _top20_sql("district")
+REVENUE_SLICE_RATING_SQL = _top20_sql("city", "rating = 'STANDARD'")
+REVENUE_DICE_SQL = _top20_sql("city", "rating IN ('STANDARD', 'PROMO') AND city IN ('NATION_1', 'NATION_2') "
+                                      "AND day IN (1, 15, 30)")
+REVENUE_TITLE_MONTH_CITY_SQL = f"""
+SELECT title, CAST(month(payment_date) AS INTEGER) AS month, city, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM ({_DAILY}) GROUP BY title, month, city"""
+_MONTH_COUNTRY = f"""
+    SELECT CAST(month(p.payment_date) AS INTEGER) AS month, r.r_name AS country, p.amount
+    FROM ({_PAY}) p JOIN region r ON p.n_regionkey = r.r_regionkey"""
+REVENUE_GROUPING_SETS_SQL = f"""
+SELECT CASE grouping(month, country) WHEN 3 THEN 'total' WHEN 1 THEN 'month' WHEN 2 THEN 'country'
+       ELSE 'month_country' END AS level, month, country, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM ({_MONTH_COUNTRY}) GROUP BY GROUPING SETS ((), (month), (country), (month, country))"""
+REVENUE_CUBE_SQL = f"""
+SELECT month, country, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue FROM ({_MONTH_COUNTRY})
+GROUP BY CUBE (month, country)"""
+REVENUE_UNION_LEVELS_SQL = f"""
+SELECT CAST(month AS VARCHAR) AS month, country, revenue FROM ({REVENUE_CUBE_SQL})"""
+RENTAL_FACT_SALES_SQL = """
+SELECT CAST(year(l.l_shipdate) * 10000 + month(l.l_shipdate) * 100 + day(l.l_shipdate) AS INTEGER) AS date_key,
+       c.c_custkey AS customer_key, p.p_partkey AS movie_key, s.s_suppkey AS store_key,
+       CAST(l.l_extendedprice AS DECIMAL(18,2)) AS sales_amount
+FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN customer c ON o.o_custkey = c.c_custkey
+JOIN part p ON l.l_partkey = p.p_partkey JOIN supplier s ON l.l_suppkey = s.s_suppkey"""
+RENTAL_DIM_DATE_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS SMALLINT) AS quarter,
+       CAST(month(d) AS SMALLINT) AS month, CAST(day(d) AS SMALLINT) AS day,
+       CAST(weekofyear(d) AS SMALLINT) AS week, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT DISTINCT CAST(l_shipdate AS DATE) AS d FROM lineitem WHERE l_shipdate IS NOT NULL)"""
+RENTAL_DIM_CUSTOMER_SQL = """
+SELECT c.c_custkey AS customer_key, c.c_custkey AS customer_id, c.c_name AS name,
+       n.n_name || ' ' || c.c_mktsegment AS district, n.n_name AS city, r.r_name AS country,
+       DATE '2026-01-01' AS start_date, DATE '2026-01-01' AS end_date
+FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey JOIN region r ON n.n_regionkey = r.r_regionkey"""
+RENTAL_DIM_MOVIE_SQL = """
+SELECT p.p_partkey AS movie_key, p.p_partkey AS film_id, p.p_name AS title, p.p_type AS rating,
+       l.n_name AS language, o.n_name AS original_language
+FROM part p JOIN nation l ON l.n_nationkey = p.p_size % 25 LEFT JOIN nation o ON o.n_nationkey = p.p_size"""
+RENTAL_DIM_STORE_SQL = """
+SELECT s.s_suppkey AS store_key, s.s_suppkey AS store_id, s.s_name AS manager_name, n.n_name AS city,
+       r.r_name AS country, DATE '2026-01-01' AS start_date, DATE '2026-01-01' AS end_date
+FROM supplier s JOIN nation n ON s.s_nationkey = n.n_nationkey JOIN region r ON n.n_regionkey = r.r_regionkey"""
+TOP_GROSSING_FILMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, movie_key) AS INTEGER) AS rank, movie_key, title, revenue
+FROM (SELECT p.p_partkey AS movie_key, p.p_name AS title,
+             CAST(sum(CAST(l.l_extendedprice AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS revenue
+      FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY p.p_partkey, p.p_name)
+ORDER BY revenue DESC, movie_key LIMIT 10"""
+TOP_GROSSING_CITIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, city) AS INTEGER) AS rank, city, revenue
+FROM (SELECT city, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue FROM ({_PAY}) GROUP BY city)
+ORDER BY revenue DESC, city LIMIT 10"""
+SOURCE_TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SOURCE_TABLES)
+PAYMENT_PERIOD_SQL = """
+SELECT min(CAST(l_shipdate AS DATE)) AS first_date, max(CAST(l_shipdate AS DATE)) AS last_date FROM lineitem"""
+ORPHAN_SALES_CHECK_SQL = """
+SELECT 'order' AS reference, count(*) AS orphans FROM lineitem l
+WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.o_orderkey = l.l_orderkey)
+UNION ALL
+SELECT 'customer', count(*) FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey
+WHERE NOT EXISTS (SELECT 1 FROM customer c WHERE c.c_custkey = o.o_custkey)
+UNION ALL
+SELECT 'movie', count(*) FROM lineitem l WHERE NOT EXISTS (SELECT 1 FROM part p WHERE p.p_partkey = l.l_partkey)"""

@@ -31,3 +31,11 @@ def load_reviews_columnar(spark: SparkSession, csv_path: str, out: str, codec: s
     reviews = read_csv_with_arrays(spark, csv_path, PRODUCT_REVIEWS_SCHEMA, null_value=CSV_NULL)
     write_parquet(reviews, out, codec)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating the same answer, used by the tests.
+REVIEWS_SEARCH_SQL = """
+SELECT customer_id, review_date, review_rating, product_id, product_title FROM product_reviews
+WHERE product_title LIKE '%Garden%' AND review_date BETWEEN DATE '1998-01-01' AND DATE '1999-12-31'"""
+
+REVIEWS_COLUMNAR_LOAD_SQL = "SELECT * FROM product_reviews"

@@ -129,3 +129,32 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     tables = colocate_lineorder(spark, root, scratch_path(spark, "ssb"))
     return daily_revenue_from(spark, *tables)
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+_LINEORDER = """
+    SELECT l.*, o.*, CAST(round(l.l_extendedprice * 100) AS BIGINT) AS price,
+           CAST(round(l.l_discount * 100) AS INTEGER) AS discount
+    FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey"""
+SSB_DISCOUNT_REVENUE_SQL = f"""
+SELECT CAST(sum(price * discount) AS BIGINT) AS revenue FROM ({_LINEORDER})
+WHERE year(o_orderdate) = 1997 AND discount BETWEEN 1 AND 3 AND l_quantity < 24"""
+SSB_BRAND_REVENUE_SQL = f"""
+SELECT CAST(year(lo.o_orderdate) AS INTEGER) AS year, p.p_brand, CAST(sum(lo.price * (100 - lo.discount)) AS BIGINT)
+       AS revenue
+FROM ({_LINEORDER}) lo JOIN part p ON lo.l_partkey = p.p_partkey JOIN supplier s ON lo.l_suppkey = s.s_suppkey
+JOIN nation n ON s.s_nationkey = n.n_nationkey JOIN region r ON n.n_regionkey = r.r_regionkey
+WHERE p.p_type = 'ECONOMY' AND r.r_name = 'AMERICA' GROUP BY 1, 2"""
+SSB_CITY_REVENUE_SQL = f"""
+SELECT cn.n_name AS customer_city, sn.n_name AS supplier_city, CAST(year(lo.o_orderdate) AS INTEGER) AS year,
+       CAST(sum(lo.price * (100 - lo.discount)) AS BIGINT) AS revenue
+FROM ({_LINEORDER}) lo JOIN customer c ON lo.o_custkey = c.c_custkey JOIN supplier s ON lo.l_suppkey = s.s_suppkey
+JOIN nation cn ON c.c_nationkey = cn.n_nationkey JOIN nation sn ON s.s_nationkey = sn.n_nationkey
+WHERE year(lo.o_orderdate) = 1997 AND month(lo.o_orderdate) = 12 AND c.c_nationkey BETWEEN 0 AND 9
+  AND s.s_nationkey BETWEEN 0 AND 9
+GROUP BY 1, 2, 3"""
+SSB_DAILY_REVENUE_SQL = f"""
+SELECT CAST(o_orderdate AS DATE) AS order_date, CAST(sum(price * discount) AS BIGINT) AS revenue FROM ({_LINEORDER})
+GROUP BY 1"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.text import tokenize
-from cadence.functions.weblog import parse_access_log, valid_requests
+from cadence.functions.weblog import ACCESS_LOG_PATTERN, parse_access_log, valid_requests
 from cadence.operators.topk import top_by_count, top_k
 from cadence.session import ensure_utc
 from cadence.sources.files import read_text_lines
@@ -58,3 +58,54 @@ def requests_per_status(spark: SparkSession, root: str) -> DataFrame:
     """Requests and bytes sent per status code."""
     return (valid_requests(_lines(spark, root)).groupBy("response_code")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").cast("bigint").alias("bytes")))
+
+
+# ---------------------------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables that state the same answers, used by the tests.
+
+_PAT = ACCESS_LOG_PATTERN
+_PARSED = f"""
+    SELECT value, regexp_matches(value, '{_PAT}') AS ok,
+           regexp_extract(value, '{_PAT}', 1) AS host, regexp_extract(value, '{_PAT}', 2) AS client_identd,
+           regexp_extract(value, '{_PAT}', 3) AS user_id, regexp_extract(value, '{_PAT}', 4) AS date_time,
+           regexp_extract(value, '{_PAT}', 5) AS method, regexp_extract(value, '{_PAT}', 6) AS endpoint,
+           regexp_extract(value, '{_PAT}', 7) AS protocol,
+           TRY_CAST(regexp_extract(value, '{_PAT}', 8) AS INTEGER) AS response_code,
+           CASE WHEN regexp_extract(value, '{_PAT}', 9) = '-' THEN 0
+                ELSE TRY_CAST(regexp_extract(value, '{_PAT}', 9) AS BIGINT) END AS content_size
+    FROM access_lines"""
+
+TOP_HOSTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, host) AS INTEGER) AS rank, host, requests
+FROM (SELECT host, count(*) AS requests FROM ({_PARSED}) WHERE ok GROUP BY host)
+ORDER BY requests DESC, host LIMIT 10"""
+
+TOP_ENDPOINTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, endpoint) AS INTEGER) AS rank, endpoint, requests
+FROM (SELECT endpoint, count(*) AS requests FROM ({_PARSED}) WHERE ok GROUP BY endpoint)
+ORDER BY requests DESC, endpoint LIMIT 10"""
+
+LARGEST_RESPONSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY content_size DESC NULLS LAST, value) AS INTEGER) AS rank,
+       host, endpoint, response_code, content_size
+FROM ({_PARSED}) WHERE ok ORDER BY content_size DESC NULLS LAST, value LIMIT 10"""
+
+REQUESTS_PER_STATUS_SQL = f"""
+SELECT response_code, count(*) AS requests, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM ({_PARSED}) WHERE ok GROUP BY response_code"""
+
+ACCESS_LINE_TOKENS_SQL = "SELECT value, string_split(value, ' ') AS tokens FROM access_lines"
+
+ACCESS_LOG_PARSE_SQL = f"""
+SELECT value,
+       CASE WHEN ok THEN host END AS host, CASE WHEN ok THEN client_identd END AS client_identd,
+       CASE WHEN ok THEN user_id END AS user_id, CASE WHEN ok THEN date_time END AS date_time,
+       CASE WHEN ok THEN method END AS method, CASE WHEN ok THEN endpoint END AS endpoint,
+       CASE WHEN ok THEN protocol END AS protocol, CASE WHEN ok THEN response_code END AS response_code,
+       CASE WHEN ok THEN content_size END AS content_size,
+       CASE WHEN ok THEN strptime(split_part(date_time, ' ', 1), '%d/%b/%Y:%H:%M:%S')
+            - to_minutes((CAST(substr(split_part(date_time, ' ', 2), 2, 2) AS INTEGER) * 60
+                          + CAST(substr(split_part(date_time, ' ', 2), 4, 2) AS INTEGER))
+                         * CASE WHEN substr(split_part(date_time, ' ', 2), 1, 1) = '-' THEN -1 ELSE 1 END)
+       END AS event_time
+FROM ({_PARSED})"""

@@ -45,9 +45,11 @@ CSV_NULL = "\\N"
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, sep: str = ",", compression: str | None = None,
               null_value: str = CSV_NULL) -> str:
-    """CSV with a header row; doubled quotes escape quotes; NULL is written as ``null_value``."""
+    """CSV with a header row; doubled quotes escape quotes; NULL is written as ``null_value``; leading and
+    trailing spaces are kept (the writer trims them unless told not to)."""
     writer = (df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
-              .option("quoteAll", quote_all).option("nullValue", null_value).option("emptyValue", '""'))
+              .option("quoteAll", quote_all).option("nullValue", null_value).option("emptyValue", '""')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
