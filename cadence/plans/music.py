@@ -253,7 +253,7 @@ def lake_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
     paths = {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
     try:
         write_partitioned(dim_songs(staged_songs, "lake").select(*LAKE_SONGS_SCHEMA.fieldNames()),
-                          paths["songs"], ["year", "artist_id"])
+                          paths["songs"], ["year", "artist_id"], many_small_folders=True)
         dim_artists(staged_songs, "lake").write.mode("overwrite").parquet(paths["artists"])
         dim_users(staged_plays, "lake").write.mode("overwrite").parquet(paths["users"])
         write_partitioned(dim_time(staged_plays, "lake"), paths["time"], ["year", "month"])
@@ -279,7 +279,7 @@ def lake_songs_partitioned(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     out = scratch_path(spark, "lake-songs")
     songs = dim_songs(dedupe_rows(load_catalog(spark, root)), "lake").select(*LAKE_SONGS_SCHEMA.fieldNames())
-    write_partitioned(songs, out, ["year", "artist_id"])
+    write_partitioned(songs, out, ["year", "artist_id"], many_small_folders=True)
     return read_partitioned(spark, out, LAKE_SONGS_SCHEMA)
 
 

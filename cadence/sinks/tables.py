@@ -20,14 +20,20 @@ def write_parquet(df: DataFrame, path: str, codec: str = "zstd") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False) -> str:
+                      dynamic: bool = False, many_small_folders: bool = False) -> str:
     """Parquet partitioned into one folder per value of ``cols``.
 
-    Rows are rebalanced on the partition columns first, so each folder gets few files; adaptive execution splits
-    a hot folder's rows over several tasks instead of one. ``dynamic=True`` replaces only the folders present in
-    ``df`` and keeps every other folder.
+    By default rows are rebalanced on the partition columns first, so each folder gets few files and adaptive
+    execution splits a hot folder's rows over several tasks by size. A layout with very many small folders (songs
+    by year and artist) is instead hash-spread over twice the cluster's parallelism: adaptive sizing would pack such
+    small data into one task that then creates every folder's file one after another. ``dynamic=True`` replaces
+    only the folders present in ``df`` and keeps every other folder.
     """
-    writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
+    if many_small_folders:
+        spread = df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism, *cols)
+    else:
+        spread = df.hint("rebalance", *cols)
+    writer = spread.write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
