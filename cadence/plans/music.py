@@ -526,7 +526,7 @@ class UpsertStar:
     def append_facts(self, play_rows: DataFrame) -> None:
         lookup = self.table("song_lookup")
         facts = songplays_lookup(play_rows, lookup)
-        current = self.table("songplays")
+        current = self.facts()
         start = 1 if current is None else (current.agg(F.max("songplay_id")).collect()[0][0] or 0) + 1
         # Full tie-break so that ids are reproducible: play order, then every fact column.
         keyed = assign_surrogate_keys(facts, [*PLAY_ORDER, *FACT_COLS], key_col="songplay_id", start=start)
