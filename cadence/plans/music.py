@@ -31,7 +31,7 @@ from cadence.functions.text import to_number
 from cadence.operators.cleaning import dedupe_rows, plays
 from cadence.operators.keys import assign_surrogate_keys, unique_ids
 from cadence.operators.quality import check_has_rows, check_primary_key, match_coverage, raise_on_failure
-from cadence.session import ensure_utc, scratch_path
+from cadence.session import ensure_utc, run_concurrently, scratch_path
 from cadence.sinks.merge import first_per_key, insert_ignore, upsert_columns
 from cadence.sinks.tables import append_rows, ensure_database, read_partitioned, reload_table, reset_schema, write_partitioned
 from cadence.sinks.versioned import VersionedTables
@@ -245,21 +245,24 @@ def lake_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
 
     songs by (year, artist_id); time and songplays by (year, month); users and artists unpartitioned. Every
     write overwrites, so a re-run gives the same folders. The staged inputs are read by several tables, so they
-    are kept (memory, spilling to disk) for the duration of the job.
+    are kept (memory, spilling to disk) for the duration of the job; the five writes are independent and run as
+    concurrent jobs.
     """
     ensure_utc(spark)
     staged_plays = dedupe_rows(plays(log)).persist(StorageLevel.MEMORY_AND_DISK)
     staged_songs = dedupe_rows(catalog).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
+    facts = songplays_inner(staged_plays, staged_songs, precision="s")
+    facts = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     try:
-        write_partitioned(dim_songs(staged_songs, "lake").select(*LAKE_SONGS_SCHEMA.fieldNames()),
-                          paths["songs"], ["year", "artist_id"], many_small_folders=True)
-        dim_artists(staged_songs, "lake").write.mode("overwrite").parquet(paths["artists"])
-        dim_users(staged_plays, "lake").write.mode("overwrite").parquet(paths["users"])
-        write_partitioned(dim_time(staged_plays, "lake"), paths["time"], ["year", "month"])
-        facts = songplays_inner(staged_plays, staged_songs, precision="s")
-        facts = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
-        write_partitioned(facts, paths["songplays"], ["year", "month"])
+        run_concurrently([
+            lambda: write_partitioned(dim_songs(staged_songs, "lake").select(*LAKE_SONGS_SCHEMA.fieldNames()),
+                                      paths["songs"], ["year", "artist_id"], many_small_folders=True),
+            lambda: dim_artists(staged_songs, "lake").write.mode("overwrite").parquet(paths["artists"]),
+            lambda: dim_users(staged_plays, "lake").write.mode("overwrite").parquet(paths["users"]),
+            lambda: write_partitioned(dim_time(staged_plays, "lake"), paths["time"], ["year", "month"]),
+            lambda: write_partitioned(facts, paths["songplays"], ["year", "month"]),
+        ])
     finally:
         staged_plays.unpersist()
         staged_songs.unpersist()
@@ -440,16 +443,18 @@ def reload_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, db:
     ensure_database(spark, db, location)
     for table, ddl in RELOAD_TABLES.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({ddl}) USING parquet LOCATION '{location}/{table}'")
-    reload_table(log, f"{db}.staging_events")
-    reload_table(catalog, f"{db}.staging_songs")
+    run_concurrently([lambda: reload_table(log, f"{db}.staging_events"),
+                      lambda: reload_table(catalog, f"{db}.staging_songs")])
     events = spark.table(f"{db}.staging_events")
     songs = spark.table(f"{db}.staging_songs")
     reload_table(songplays_left(plays(events), songs), f"{db}.songplays")
     fact = spark.table(f"{db}.songplays")
-    reload_table(dim_users(events, "reload"), f"{db}.users")
-    reload_table(dim_songs(songs, "reload"), f"{db}.songs")
-    reload_table(dim_artists(songs, "reload"), f"{db}.artists")
-    reload_table(dim_time(events, "reload", fact=fact), f"{db}.time")
+    run_concurrently([
+        lambda: reload_table(dim_users(events, "reload"), f"{db}.users"),
+        lambda: reload_table(dim_songs(songs, "reload"), f"{db}.songs"),
+        lambda: reload_table(dim_artists(songs, "reload"), f"{db}.artists"),
+        lambda: reload_table(dim_time(events, "reload", fact=fact), f"{db}.time"),
+    ])
     report = check_has_rows({t: spark.table(f"{db}.{t}") for t in STAR_TABLES})
     return fact, report
 
@@ -492,12 +497,9 @@ class UpsertStar:
         return self.tables.current(name)
 
     def load_catalog_batch(self, catalog: DataFrame) -> None:
-        songs = catalog.select(*SONG_COLS)
-        self.tables.commit("songs", insert_ignore(self.table("songs"), songs, ["song_id"],
-                                                  F.struct(*SONG_COLS[1:])))
-        artists = _artist_projection(catalog)
-        self.tables.commit("artists", insert_ignore(self.table("artists"), artists, ["artist_id"],
-                                                    F.struct("name", "location", "latitude", "longitude")))
+        songs = insert_ignore(self.table("songs"), catalog.select(*SONG_COLS), ["song_id"], F.struct(*SONG_COLS[1:]))
+        artists = insert_ignore(self.table("artists"), _artist_projection(catalog), ["artist_id"],
+                                F.struct("name", "location", "latitude", "longitude"))
         lookup = song_lookup(catalog)
         current = self.table("song_lookup")
         if current is not None:
@@ -505,7 +507,9 @@ class UpsertStar:
                                                 F.col("_duration").alias("duration"), "song_id", "artist_id")
                                  .unionByName(catalog.select("title", "artist_name", "duration", "song_id",
                                                              "artist_id")))
-        self.tables.commit("song_lookup", lookup)
+        run_concurrently([lambda: self.tables.commit("songs", songs),
+                          lambda: self.tables.commit("artists", artists),
+                          lambda: self.tables.commit("song_lookup", lookup)])
 
     def merge_users(self, play_rows: DataFrame) -> None:
         batch = (signed_in(play_rows).select(to_number("userId").alias("user_id"),
@@ -533,10 +537,10 @@ class UpsertStar:
         self.tables.commit("songplays_part", keyed.select(*UPSERT_FACT_COLS))
 
     def merge_log_batch(self, log: DataFrame) -> None:
+        """Time, users and facts of one log batch; the three merges are independent and run concurrently."""
         play_rows = plays(log)
-        self.merge_time(play_rows)
-        self.merge_users(play_rows)
-        self.append_facts(play_rows)
+        run_concurrently([lambda: self.merge_time(play_rows), lambda: self.merge_users(play_rows),
+                          lambda: self.append_facts(play_rows)])
 
     def facts(self) -> DataFrame:
         paths = self.tables.paths("songplays_part")

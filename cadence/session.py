@@ -88,3 +88,17 @@ def is_local_path(path: str) -> bool:
 
 def exists_local(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def run_concurrently(actions, max_workers: int | None = None) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs and return their results.
+
+    Spark schedules jobs from several threads side by side, so a job with few or slow tasks (many small files)
+    no longer leaves the rest of the cluster idle. Errors are re-raised after every action has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max_workers or len(actions) or 1) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]

@@ -1,14 +1,19 @@
-"""Versioned tables: every write goes to a new folder, and a manifest names the current one.
+"""Versioned tables: every write goes to a new folder, and a manifest names the committed ones.
 
 Overwriting a Parquet folder that the same job reads fails after deleting the data, and readers see a half
 written folder. Here a merge reads version n and writes version n + 1; only after the write succeeds does a
 manifest row make n + 1 current, so readers always see a complete version. Older versions stay on disk.
+
+One ``VersionedTables`` object is the single writer of its root: it reads the manifest once and keeps it in
+memory, reserves version numbers under a lock, and appends manifest rows one at a time, so commits of different
+tables may run from several threads at once. Readers in other processes read the manifest folder.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTables:
@@ -18,41 +23,51 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = f"{self.root}/manifest"
+        self._lock = threading.Lock()
+        self._state: dict[str, list[tuple[int, str]]] | None = None
 
-    def _versions(self) -> dict[str, tuple[int, str]]:
-        try:
-            rows = (self.spark.read.parquet(self.manifest).groupBy("table_name")
-                    .agg(F.max_by(F.struct("version", "path"), "version").alias("v")).collect())
-        except Exception as err:  # no manifest yet: no table has a version
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return {}
-            raise
-        return {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+    def _load(self) -> dict[str, list[tuple[int, str]]]:
+        if self._state is None:
+            state: dict[str, list[tuple[int, str]]] = {}
+            try:
+                rows = self.spark.read.parquet(self.manifest).collect()
+            except Exception as err:  # no manifest yet: no table has a version
+                if not any(s in str(err) for s in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+                    raise
+                rows = []
+            for r in rows:
+                state.setdefault(r["table_name"], []).append((r["version"], r["path"]))
+            self._state = {k: sorted(v) for k, v in state.items()}
+        return self._state
 
     def paths(self, name: str) -> list[str]:
         """Every committed version of ``name`` in order; for append-only tables each version is one part."""
-        try:
-            rows = (self.spark.read.parquet(self.manifest).filter(F.col("table_name") == name)
-                    .orderBy("version").select("path").collect())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
-            raise
-        return [r["path"] for r in rows]
+        with self._lock:
+            return [p for _, p in self._load().get(name, [])]
 
     def version(self, name: str) -> int:
-        return self._versions().get(name, (0, None))[0]
+        with self._lock:
+            versions = self._load().get(name, [])
+        return versions[-1][0] if versions else 0
 
     def current(self, name: str) -> DataFrame | None:
         """The current version of a table, or None before its first commit."""
-        found = self._versions().get(name)
-        return self.spark.read.parquet(found[1]) if found else None
+        paths = self.paths(name)
+        return self.spark.read.parquet(paths[-1]) if paths else None
 
     def commit(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and make it current; returns the committed table."""
-        version = self.version(name) + 1
-        path = f"{self.root}/{name}/v{version:06d}"
+        with self._lock:
+            state = self._load()
+            reserved = state.setdefault(f"_reserved:{name}", [])
+            committed = state.get(name, [])
+            version = max([v for v, _ in committed] + [v for v, _ in reserved] + [0]) + 1
+            path = f"{self.root}/{name}/v{version:06d}"
+            reserved.append((version, path))
         df.write.mode("errorifexists").parquet(path)
         marker = self.spark.createDataFrame([(name, version, path)], "table_name string, version int, path string")
-        marker.coalesce(1).write.mode("append").parquet(self.manifest)
+        with self._lock:
+            marker.coalesce(1).write.mode("append").parquet(self.manifest)
+            self._state.setdefault(name, []).append((version, path))
+            self._state[name].sort()
         return self.spark.read.parquet(path)
