@@ -55,11 +55,15 @@ def payments(spark: SparkSession, root: str, customer: bool = False, city: bool
     return pay
 
 
-def _with_customer(spark: SparkSession, root: str, pay: DataFrame, geo: bool, country: bool) -> DataFrame:
+def order_customers(spark: SparkSession, root: str, geo: bool, country: bool) -> DataFrame:
+    """One row per order with its customer attributes (and nation / region when asked): orders-sized.
+
+    Built before line items join in, so the line-item side is shuffled once, on the order key, instead of once
+    for the order join and again for the customer join.
+    """
     orders = read_table(spark, root, "orders", columns=["o_orderkey", "o_custkey"])
     cust = read_table(spark, root, "customer", columns=["c_custkey", "c_nationkey", "c_mktsegment"])
-    out = (pay.join(orders.withColumnRenamed("o_orderkey", "l_orderkey"), "l_orderkey")
-           .join(cust.withColumnRenamed("c_custkey", "o_custkey"), "o_custkey"))
+    out = orders.join(cust.withColumnRenamed("c_custkey", "o_custkey"), "o_custkey")
     if geo:
         nation = read_table(spark, root, "nation", columns=["n_nationkey", "n_name", "n_regionkey"])
         out = out.join(nation.withColumnRenamed("n_nationkey", "c_nationkey"), "c_nationkey").withColumns({
@@ -68,7 +72,11 @@ def _with_customer(spark: SparkSession, root: str, pay: DataFrame, geo: bool, co
             region = read_table(spark, root, "region", columns=["r_regionkey", "r_name"])
             out = out.join(region.withColumnRenamed("r_regionkey", "n_regionkey"), "n_regionkey").withColumn(
                 "country", F.col("r_name"))
-    return out
+    return out.withColumnRenamed("o_orderkey", "l_orderkey")
+
+
+def _with_customer(spark: SparkSession, root: str, pay: DataFrame, geo: bool, country: bool) -> DataFrame:
+    return pay.join(order_customers(spark, root, geo, country), "l_orderkey")
 
 
 def _order_month_revenue(spark: SparkSession, root: str) -> DataFrame:
