@@ -176,6 +176,24 @@ def json_schema_inference(spark: SparkSession, path: str) -> DataFrame:
 
 
 
+def listener_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per signed-in user and session with plays: play count, distinct songs, first and last play, length in s.
+
+    One grouped aggregate keyed by (user, session): a heavy user is spread over their sessions, and the distinct
+    song count is planned as an expand + two-level aggregate rather than per-group sets.
+    """
+    ensure_utc(spark)
+    listens = drop_invalid_ids(plays(_log(spark, root)), ["userId"])
+    song = F.when(F.col("song").isNotNull() & F.col("artist").isNotNull(), F.struct("song", "artist"))
+    sessions = listens.groupBy(to_number("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct(song).alias("distinct_songs"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    return sessions.select("user_id", "session_id", "plays", "distinct_songs",
+                           epoch_to_timestamp("_first").alias("first_play"),
+                           epoch_to_timestamp("_last").alias("last_play"),
+                           F.floor((F.col("_last") - F.col("_first")) / 1000).cast("bigint").alias("session_seconds"))
+
+
 # ---------------------------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state the same answers, used by the tests.
 
@@ -226,3 +244,10 @@ SELECT row_number() OVER (ORDER BY ts, sessionId, itemInSession, page NULLS FIRS
                                    artist NULLS FIRST, level NULLS FIRST) AS seq,
        ts, sessionId, itemInSession, page, song, artist, level
 FROM event_log WHERE userId = '7'"""
+LISTENER_SESSIONS_SQL = """
+SELECT TRY_CAST(userId AS BIGINT) AS user_id, sessionId AS session_id, count(*) AS plays,
+       count(DISTINCT CASE WHEN song IS NOT NULL AND artist IS NOT NULL THEN (song, artist) END) AS distinct_songs,
+       epoch_ms(min(ts)) AS first_play, epoch_ms(max(ts)) AS last_play,
+       CAST(floor((max(ts) - min(ts)) / 1000) AS BIGINT) AS session_seconds
+FROM event_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
+GROUP BY 1, 2"""

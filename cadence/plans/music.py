@@ -518,14 +518,24 @@ class UpsertStar:
         merged = upsert_columns(self.table("users"), batch, ["user_id"], ["level"], PLAY_ORDER)
         self.tables.commit("users", merged)
 
+    def time_table(self) -> DataFrame | None:
+        """The time dimension: an append-only set of parts, one per batch that brought new start times."""
+        paths = self.tables.paths("time_part")
+        return self.spark.read.parquet(*paths) if paths else None
+
     def merge_time(self, play_rows: DataFrame) -> None:
+        """Insert start times not seen before. The time table grows like the fact table, so a batch appends a part
+        instead of rewriting it, and looks up existing times only within the batch's own time range (Parquet
+        statistics skip the other row groups)."""
         batch = dim_time(play_rows, "upsert")
-        current = self.table("time")
-        if current is None:
-            self.tables.commit("time", batch)
-            return
-        new = batch.join(current.select("start_time"), "start_time", "left_anti")
-        self.tables.commit("time", current.unionByName(new))
+        current = self.time_table()
+        if current is not None:
+            lo, hi = play_rows.agg(F.min("ts"), F.max("ts")).collect()[0]
+            if lo is not None:
+                seen = current.filter(F.col("start_time").between(epoch_to_timestamp(F.lit(lo)),
+                                                                  epoch_to_timestamp(F.lit(hi))))
+                batch = batch.join(seen.select("start_time"), "start_time", "left_anti")
+        self.tables.commit("time_part", batch)
 
     def append_facts(self, play_rows: DataFrame) -> None:
         lookup = self.table("song_lookup")
@@ -564,6 +574,34 @@ def star_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     return star.facts()
 
 
+def match_diagnostics(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays per match class against the catalog, first class that applies:
+
+    ``exact`` (title, artist and duration equal), ``duration`` (title and artist equal, duration not),
+    ``case_or_space`` (title and artist equal after lower-casing and trimming), ``unknown`` (none of these, or a
+    NULL title or artist). Plays are counted per distinct (song, artist, length) first, so each lookup joins one
+    row per key; the three lookups are distinct key sets of the catalog.
+    """
+    per_key = play_rows.groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_n"))
+    exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
+                           F.col("duration").alias("length")).distinct().withColumn("_exact", F.lit(True))
+    named = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct() \
+        .withColumn("_named", F.lit(True))
+    norm = catalog.select(F.lower(F.trim("title")).alias("_ns"), F.lower(F.trim("artist_name")).alias("_na")) \
+        .distinct().withColumn("_loose", F.lit(True))
+    flagged = (per_key.join(exact, ["song", "artist", "length"], "left").join(named, ["song", "artist"], "left")
+               .withColumn("_ns", F.lower(F.trim("song"))).withColumn("_na", F.lower(F.trim("artist")))
+               .join(norm, ["_ns", "_na"], "left"))
+    cls = (F.when(F.col("_exact"), "exact").when(F.col("_named"), "duration")
+           .when(F.col("_loose"), "case_or_space").otherwise("unknown"))
+    return flagged.groupBy(cls.alias("match_class")).agg(F.sum("_n").cast("bigint").alias("plays"))
+
+
+def song_match_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Why plays miss the catalog: play counts per match class (see ``match_diagnostics``)."""
+    return match_diagnostics(plays(load_log(spark, root)), load_catalog(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state the same answers, used by the tests.
 
@@ -659,3 +697,14 @@ USER_SURROGATE_KEYS_SQL = """
 SELECT user_id, epoch_ms(first_ms) AS first_ts, row_number() OVER (ORDER BY first_ms, user_id) AS user_key
 FROM (SELECT TRY_CAST(userId AS BIGINT) AS user_id, min(ts) AS first_ms FROM event_log
       WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1)"""
+SONG_MATCH_DIAGNOSTICS_SQL = """
+SELECT match_class, count(*) AS plays FROM (
+    SELECT CASE
+        WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = e.song AND c.artist_name = e.artist
+                     AND c.duration = e.length) THEN 'exact'
+        WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = e.song AND c.artist_name = e.artist) THEN 'duration'
+        WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE lower(trim(c.title)) = lower(trim(e.song))
+                     AND lower(trim(c.artist_name)) = lower(trim(e.artist))) THEN 'case_or_space'
+        ELSE 'unknown' END AS match_class
+    FROM event_log e WHERE e.page = 'NextSong')
+GROUP BY match_class"""

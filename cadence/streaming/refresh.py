@@ -64,6 +64,12 @@ class StarRefresh:
             "songplay_id", *[F.col("_f")[c].alias(c) for c in FACT_COLS])
         stored = self._stored_facts(exclude_batch=batch_id)
         if stored is not None:
+            # A repeated play has the same ts, so only stored facts in the batch's time range can hold its key;
+            # the range filter lets Parquet statistics skip the rest of the fact table.
+            lo, hi = play_rows.agg(F.min("ts"), F.max("ts")).collect()[0]
+            if lo is not None:
+                stored = stored.filter(F.col("start_time").between(F.timestamp_millis(F.lit(lo)),
+                                                                   F.timestamp_millis(F.lit(hi))))
             one_per_key = one_per_key.join(stored.select("songplay_id"), "songplay_id", "left_anti")
         one_per_key.write.mode("overwrite").parquet(f"{self.facts_root}/batch_id={batch_id}")
 

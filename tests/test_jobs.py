@@ -116,10 +116,10 @@ def test_upsert_merge_does_not_depend_on_batches(spark):
     assert rows(f1.select(*cols)) == rows(f2.select(*cols))
     assert sorted(r.songplay_id for r in f1.collect()) == list(range(1, f1.count() + 1))
     assert sorted(r.songplay_id for r in f2.collect()) == list(range(1, f2.count() + 1))
-    for table in ("users", "time"):
-        a = one.table(table).drop("first_seen", "last_seen")
-        b = two.table(table).drop("first_seen", "last_seen")
-        assert rows(a) == rows(b.select(*a.columns)), table
+    a, b = one.table("users"), two.table("users")
+    assert rows(a) == rows(b.select(*a.columns))
+    assert rows(one.time_table()) == rows(two.time_table())
+    assert two.time_table().count() == two.time_table().select("start_time").distinct().count()
 
 
 def test_stream_refresh_restart_neither_loses_nor_doubles(spark):

@@ -34,6 +34,8 @@ CASES = [
     (clickstream.home_periods, clickstream.HOME_PERIODS_SQL),
     (clickstream.avg_plays_between_home, clickstream.AVG_PLAYS_BETWEEN_HOME_SQL),
     (clickstream.user_event_history, clickstream.USER_EVENT_HISTORY_SQL),
+    (clickstream.listener_sessions, clickstream.LISTENER_SESSIONS_SQL),
+    (music.song_match_diagnostics, music.SONG_MATCH_DIAGNOSTICS_SQL),
     (music.dim_time_plays, music.DIM_TIME_PLAYS_SQL),
     (music.dim_time_all_events, music.DIM_TIME_ALL_EVENTS_SQL),
     (music.lake_time_table, music.LAKE_TIME_TABLE_SQL),
