@@ -303,10 +303,14 @@ def top_artists_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
     small aggregate joined back on equality, keeping all ties.
     """
     ensure_utc(spark)
-    log = dedupe_rows(plays(load_log(spark, root)))
+    keys = ["hour", "level", "song", "artist"]
+    # One shuffle on the grouping keys serves both the exact-repeat removal (rows equal in every column share
+    # those keys) and the count per key. A key is (hour, level, title, artist), so even a song holding a large
+    # share of plays is spread over 48 hour-and-level partitions.
+    log = (plays(load_log(spark, root)).withColumn("hour", F.hour(epoch_to_timestamp("ts", "s")).cast("int"))
+           .repartition(*keys).distinct())
     catalog = dedupe_rows(load_catalog(spark, root))
-    per_key = (log.groupBy(F.hour(epoch_to_timestamp("ts", "s")).cast("int").alias("hour"), "level",
-                           "song", "artist").agg(F.count(F.lit(1)).alias("_n")))
+    per_key = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "artist_id")
     counts = (per_key.join(cat, ["song", "artist"])
               .groupBy("hour", "level", "artist_id").agg(F.sum("_n").cast("bigint").alias("plays")))
