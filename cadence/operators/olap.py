@@ -130,7 +130,10 @@ def union_levels(df: DataFrame, levels: Iterable[Sequence[str]], measure: str, o
                  casts: Mapping[str, str] | None = None, out_type: str | None = None) -> DataFrame:
     """The same sub-totals as a cube, built as a union of separate aggregates padded with NULL columns.
 
-    The grand total of an empty input is left out, as a cube gives no rows there.
+    The input is first summed once at the finest level (all dimensions); each level then aggregates that small
+    table, so the input is scanned and shuffled once and the four branches share that exchange. Sums of exact
+    decimals are unchanged by the two steps. The grand total of an empty input is left out, as a cube gives no
+    rows there.
     """
     casts = casts or {}
     parts = []
@@ -139,8 +142,9 @@ def union_levels(df: DataFrame, levels: Iterable[Sequence[str]], measure: str, o
         for d in level:
             if d not in all_dims:
                 all_dims.append(d)
+    finest = df.groupBy(*all_dims).agg(F.sum(measure).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     for level in levels:
-        part = df.groupBy(*level).agg(_sum(measure, out_type).alias(out), F.count(F.lit(1)).alias("_rows"))
+        part = finest.groupBy(*level).agg(_sum("_sum", out_type).alias(out), F.sum("_n").alias("_rows"))
         if not level:
             part = part.filter(F.col("_rows") > 0)
         part = part.select(*[F.col(d).cast(casts[d]).alias(d) if d in casts else F.col(d) for d in level], out)

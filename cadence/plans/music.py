@@ -475,8 +475,8 @@ def star_has_rows_check(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the five reloaded star tables; raises after reporting when any table is empty."""
     _, report = reload_pipeline(spark, load_log(spark, root), load_catalog(spark, root), "cadence_hourly_check",
                                 scratch_path(spark, "hourly-check"))
-    rows = raise_on_failure(report)
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+    raise_on_failure(report)
+    return report
 
 
 # ---------------------------------------------------------------------------------------------- upsert merge job
