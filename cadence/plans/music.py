@@ -22,7 +22,7 @@ strategy to adaptive execution; a play key holding a large share of the log is s
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from cadence.functions.time import date_parts, epoch_to_timestamp, hash_key, sec
 from cadence.functions.text import to_number
 from cadence.operators.cleaning import dedupe_rows, plays
 from cadence.operators.keys import assign_surrogate_keys, unique_ids
-from cadence.operators.quality import check_has_rows, check_primary_key, match_coverage, raise_on_failure
+from cadence.operators.quality import check_has_rows, check_primary_key, raise_on_failure
 from cadence.session import ensure_utc, run_concurrently, scratch_path
 from cadence.sinks.merge import first_per_key, insert_ignore, upsert_columns
 from cadence.sinks.tables import append_rows, ensure_database, read_partitioned, reload_table, reset_schema, write_partitioned
