@@ -33,7 +33,8 @@ from cadence.operators.keys import assign_surrogate_keys, unique_ids
 from cadence.operators.quality import check_has_rows, check_primary_key, raise_on_failure
 from cadence.session import ensure_utc, run_concurrently, scratch_path
 from cadence.sinks.merge import first_per_key, insert_ignore, upsert_columns
-from cadence.sinks.tables import append_rows, ensure_database, read_partitioned, reload_table, reset_schema, write_partitioned
+from cadence.sinks.tables import (append_rows, ensure_database, read_partitioned, reload_table, reset_schema,
+                                  write_partitioned)
 from cadence.sinks.versioned import VersionedTables
 from cadence.tables import EVENT_LOG_SCHEMA, SONG_CATALOG_SCHEMA, read_table
 

@@ -223,7 +223,8 @@ def top_grossing_films(spark: SparkSession, root: str) -> DataFrame:
     part = read_table(spark, root, "part", columns=["p_partkey", "p_name"]).select(
         F.col("p_partkey").alias("movie_key"), F.col("p_name").alias("title"))
     films = per_part.join(part, "movie_key")
-    return top_by_sum(films, ["movie_key", "title"], "amount", 10).withColumn("revenue", F.col("revenue").cast(REVENUE_TYPE))
+    top = top_by_sum(films, ["movie_key", "title"], "amount", 10)
+    return top.withColumn("revenue", F.col("revenue").cast(REVENUE_TYPE))
 
 
 def top_grossing_cities(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +232,8 @@ def top_grossing_cities(spark: SparkSession, root: str) -> DataFrame:
     li = read_table(spark, root, "lineitem", columns=["l_orderkey", "l_extendedprice"])
     per_order = li.groupBy("l_orderkey").agg(F.sum(F.col("l_extendedprice").cast("decimal(18,2)")).alias("amount"))
     cities = _with_customer(spark, root, per_order, True, False)
-    return top_by_sum(cities, ["city"], "amount", 10).withColumn("revenue", F.col("revenue").cast(REVENUE_TYPE))
+    top = top_by_sum(cities, ["city"], "amount", 10)
+    return top.withColumn("revenue", F.col("revenue").cast(REVENUE_TYPE))
 
 
 def source_table_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -109,8 +109,8 @@ def test_upsert_merge_does_not_depend_on_batches(spark):
     catalog = read_table(spark, root, "song_catalog")
     one = music.upsert_pipeline(spark, [log], [catalog], tempfile.mkdtemp(prefix="one-"))
     late_first = [log.filter(F.col("sessionId") % 2 == 1), log.filter(F.col("sessionId") % 2 == 0)]
-    two = music.upsert_pipeline(spark, late_first, [catalog.filter("year > 0"), catalog.filter("year <= 0 OR year IS NULL")],
-                                tempfile.mkdtemp(prefix="two-"))
+    catalog_parts = [catalog.filter("year > 0"), catalog.filter("year <= 0 OR year IS NULL")]
+    two = music.upsert_pipeline(spark, late_first, catalog_parts, tempfile.mkdtemp(prefix="two-"))
     cols = [c for c in music.UPSERT_FACT_COLS if c != "songplay_id"]
     f1, f2 = one.facts(), two.facts()
     assert rows(f1.select(*cols)) == rows(f2.select(*cols))
