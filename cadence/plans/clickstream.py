@@ -45,6 +45,7 @@ def event_log_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct page names of the log (NULL kept as a value)."""
     return distinct_values(_log(spark, root), ["page"])
 
 

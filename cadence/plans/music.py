@@ -324,34 +324,42 @@ def top_artists_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------- dimensions as queries
 
 def dim_time_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension over distinct play times in milliseconds, weekday counted from Monday as 0."""
     return dim_time(load_log(spark, root), "upsert")
 
 
 def dim_time_all_events(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse time dimension over every event's time, weekday counted from Sunday as 0."""
     return dim_time(load_log(spark, root), "warehouse")
 
 
 def dim_users_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension with unique ids: names and gender of the first play, level of the last."""
     return dim_users(load_log(spark, root), "upsert")
 
 
 def dim_users_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse users dimension: distinct user rows over all pages (one per level a user had)."""
     return dim_users(load_log(spark, root), "warehouse")
 
 
 def dim_songs_first(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension: one row per song id, all values taken together from one catalog row."""
     return dim_songs(load_catalog(spark, root), "upsert")
 
 
 def dim_songs_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse songs dimension: distinct song rows, keeping conflicting versions of one id."""
     return dim_songs(load_catalog(spark, root), "warehouse")
 
 
 def dim_artists_first(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension: one row per artist id, its four attributes taken together from one catalog row."""
     return dim_artists(load_catalog(spark, root), "upsert")
 
 
 def play_match_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Plays that found a catalog song and plays that did not, under the exact title, artist and duration match."""
     return match_counts(plays(load_log(spark, root)), load_catalog(spark, root))
 
 

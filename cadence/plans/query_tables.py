@@ -35,6 +35,7 @@ def consolidate_plays_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def event_csv_consolidate(spark: SparkSession, root: str) -> DataFrame:
+    """The plays file: event rows with an artist, eleven columns, written as quoted CSV and read back as text."""
     return consolidate_plays_csv(_plays_with_artist(spark, root), scratch_path(spark, "event-csv"))
 
 

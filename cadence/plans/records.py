@@ -34,6 +34,7 @@ def first_normal_form(orders: DataFrame) -> DataFrame:
 
 
 def albums_first_normal_form(spark: SparkSession, root: str) -> DataFrame:
+    """First normal form of purchases: one row per album in each purchase, with its position."""
     return first_normal_form(_orders(spark, root))
 
 
@@ -77,6 +78,7 @@ def rejoined(orders: DataFrame) -> DataFrame:
 
 
 def albums_rejoined(spark: SparkSession, root: str) -> DataFrame:
+    """Wide purchase rows rebuilt by joining the normalized tables."""
     return rejoined(_orders(spark, root))
 
 
@@ -86,6 +88,7 @@ def amounts(orders: DataFrame) -> DataFrame:
 
 
 def transaction_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Join-free amount per purchase (distinct purchases)."""
     return amounts(_orders(spark, root))
 
 
@@ -115,6 +118,7 @@ def latest_by_album(library: DataFrame) -> DataFrame:
 
 
 def album_latest_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Album table keyed by year alone: the latest write for each year."""
     return latest_by_year(_library(spark, root))
 
 

@@ -172,6 +172,7 @@ def _daily(spark: SparkSession, root: str, country: bool = False) -> DataFrame:
 
 
 def revenue_day_rating_city_top20(spark: SparkSession, root: str) -> DataFrame:
+    """Base cuboid: revenue by day of month, rating and city, top 20."""
     return cuboid_top(_daily(spark, root), ["day", "rating", "city"], "amount", 20)
 
 
@@ -237,6 +238,7 @@ def top_grossing_cities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each source table of the sales star."""
     return table_counts({name: read_table(spark, root, name) for name in SOURCE_TABLES})
 
 

@@ -126,6 +126,7 @@ def daily_revenue_from(spark: SparkSession, lineorder_table: str, orders_table:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Discount revenue per order date over line items and orders laid out co-located on the order key."""
     ensure_utc(spark)
     tables = colocate_lineorder(spark, root, scratch_path(spark, "ssb"))
     return daily_revenue_from(spark, *tables)
