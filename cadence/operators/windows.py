@@ -61,3 +61,30 @@ def avg_count_per_group(df: DataFrame, keys: list[str], row_filter: Column, out:
     """Mean number of rows meeting ``row_filter`` per group of ``keys``; groups without such rows do not count."""
     counts = df.filter(row_filter).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return counts.agg(F.avg("_n").cast("double").alias(out))
+
+
+def changes_in_order(df: DataFrame, user: str, order: list[str], value: str, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Rows where ``value`` differs from the same user's previous row in ``order`` (ascending; the first column is
+    a time in ms), with ``previous`` (the earlier value) and ``rows_before`` (the user's rows before this one).
+
+    Two levels, as for the running counts: a window over (user, day) gives the previous value and position inside
+    the day; a small per-(user, day) table gives each day's last value and the rows of earlier days. The first row
+    of a day takes the previous day's last value.
+    """
+    o = [F.col(c) for c in order]
+    staged = df.withColumn("_c_bucket", F.floor(F.col(order[0]) / F.lit(bucket_ms)))
+    w = Window.partitionBy(user, "_c_bucket").orderBy(*o)
+    inner = (staged.withColumn("_c_prev", F.lag(value).over(w))
+             .withColumn("_c_pos", F.row_number().over(w)))
+    per_day = staged.groupBy(F.col(user).alias("_c_user"), F.col("_c_bucket").alias("_c_day")).agg(
+        F.max_by(F.col(value), F.struct(*o)).alias("_c_last"), F.count(F.lit(1)).alias("_c_n"))
+    days = Window.partitionBy("_c_user").orderBy("_c_day")
+    per_day = per_day.select("_c_user", "_c_day", F.lag("_c_last").over(days).alias("_c_prev_day"),
+                             F.coalesce(F.sum("_c_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
+                                        F.lit(0)).alias("_c_before"))
+    joined = inner.join(per_day, (F.col(user) == F.col("_c_user")) & (F.col("_c_bucket") == F.col("_c_day")))
+    prev = F.when(F.col("_c_pos") == 1, F.col("_c_prev_day")).otherwise(F.col("_c_prev"))
+    out = (joined.withColumn("previous", prev)
+           .withColumn("rows_before", (F.col("_c_before") + F.col("_c_pos") - 1).cast("bigint"))
+           .filter(F.col("previous").isNotNull() & (F.col("previous") != F.col(value))))
+    return out.drop("_c_bucket", "_c_prev", "_c_pos", "_c_user", "_c_day", "_c_prev_day", "_c_before")

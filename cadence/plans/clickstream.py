@@ -17,7 +17,7 @@ from cadence.operators.joins import pages_not_visited
 from cadence.operators.keys import number_rows
 from cadence.operators.olap import count_distinct_where, profile
 from cadence.operators.topk import top_by_count, top_with_ties
-from cadence.operators.windows import avg_count_per_group, event_periods, event_phase
+from cadence.operators.windows import avg_count_per_group, changes_in_order, event_periods, event_phase
 from cadence.session import ensure_utc, scratch_path
 from cadence.sinks.tables import ensure_database, reload_table
 from cadence.sources.files import read_json_inferred
@@ -195,6 +195,17 @@ def listener_sessions(spark: SparkSession, root: str) -> DataFrame:
                            F.floor((F.col("_last") - F.col("_first")) / 1000).cast("bigint").alias("session_seconds"))
 
 
+def level_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each signed-in user's subscription changes in play order (ts, sessionId, itemInSession): the play at which
+    the level differs from the previous play's, with both levels and the number of the user's plays before it."""
+    listens = drop_invalid_ids(plays(_log(spark, root)), ["userId"]).select(
+        "userId", "ts", "sessionId", "itemInSession", "level")
+    changes = changes_in_order(listens, "userId", ["ts", "sessionId", "itemInSession"], "level")
+    return changes.select(to_number("userId").alias("user_id"), "ts", "sessionId", "itemInSession",
+                          F.col("previous").alias("from_level"), F.col("level").alias("to_level"),
+                          F.col("rows_before").alias("plays_before"))
+
+
 # ---------------------------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state the same answers, used by the tests.
 
@@ -252,3 +263,10 @@ SELECT TRY_CAST(userId AS BIGINT) AS user_id, sessionId AS session_id, count(*)
        CAST(floor((max(ts) - min(ts)) / 1000) AS BIGINT) AS session_seconds
 FROM event_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
 GROUP BY 1, 2"""
+LEVEL_CHANGE_EVENTS_SQL = """
+SELECT user_id, ts, sessionId, itemInSession, from_level, to_level, plays_before FROM (
+    SELECT TRY_CAST(userId AS BIGINT) AS user_id, ts, sessionId, itemInSession, level AS to_level,
+           lag(level) OVER w AS from_level, row_number() OVER w - 1 AS plays_before
+    FROM event_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
+    WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession))
+WHERE from_level IS NOT NULL AND from_level <> to_level"""

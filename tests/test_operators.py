@@ -153,3 +153,21 @@ def test_tokens_and_access_log_odd_lines(spark):
         assert parsed[bad].host is None and parsed[bad].content_size is None
     tokens = {r.value: r.tokens for r in df.select("value", tokenize("value").alias("tokens")).collect()}
     assert tokens[""] == [""] and tokens["a  b"] == ["a", "", "b"]
+
+
+def test_changes_in_order_across_day_buckets(spark):
+    from cadence.operators.windows import changes_in_order
+
+    day = 86_400_000
+    rows = [("1", 5, "free"), ("1", 6, "free"), ("1", day + 1, "paid"), ("1", 3 * day, "paid"),
+            ("1", 3 * day + 5, "free"), ("2", 2 * day, "paid"), ("2", 4 * day, "free"), ("3", 1, "free")]
+    df = spark.createDataFrame(rows, "u string, ts long, level string")
+    got = sorted((r.u, r.ts, r.previous, r.level, r.rows_before)
+                 for r in changes_in_order(df, "u", ["ts"], "level").collect())
+    expected = []
+    for user in {r[0] for r in rows}:
+        mine = sorted(r for r in rows if r[0] == user)
+        for i in range(1, len(mine)):
+            if mine[i][2] != mine[i - 1][2]:
+                expected.append((user, mine[i][1], mine[i - 1][2], mine[i][2], i))
+    assert got == sorted(expected)

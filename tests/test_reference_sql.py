@@ -35,6 +35,7 @@ CASES = [
     (clickstream.avg_plays_between_home, clickstream.AVG_PLAYS_BETWEEN_HOME_SQL),
     (clickstream.user_event_history, clickstream.USER_EVENT_HISTORY_SQL),
     (clickstream.listener_sessions, clickstream.LISTENER_SESSIONS_SQL),
+    (clickstream.level_change_events, clickstream.LEVEL_CHANGE_EVENTS_SQL),
     (music.song_match_diagnostics, music.SONG_MATCH_DIAGNOSTICS_SQL),
     (music.dim_time_plays, music.DIM_TIME_PLAYS_SQL),
     (music.dim_time_all_events, music.DIM_TIME_ALL_EVENTS_SQL),
