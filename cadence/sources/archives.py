@@ -25,7 +25,9 @@ def zip_entries(spark: SparkSession, path: str, suffix: str = ".json") -> DataFr
     """One row per JSON line inside every ``*.zip`` below ``path``: archive, entry and the record text.
 
     The expansion runs on the executors; it is a closure over standard-library modules only, so the Python
-    workers need nothing but the function itself.
+    workers need nothing but the function itself. Each archive is loaded whole into a task (a binary column is
+    limited to 2 GB), and up to ``spark.sql.execution.arrow.maxRecordsPerBatch`` archives share one Arrow batch;
+    lower that setting when archives are large.
     """
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

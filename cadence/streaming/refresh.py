@@ -14,6 +14,7 @@ Songs, artists and the play-to-song lookup come from the static catalog, loaded
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +57,13 @@ class StarRefresh:
         return stored
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        play_rows = plays(batch)
+        play_rows = plays(batch).persist(StorageLevel.MEMORY_AND_DISK)  # read by every merge below
+        try:
+            self._merge(play_rows, batch_id)
+        finally:
+            play_rows.unpersist()
+
+    def _merge(self, play_rows: DataFrame, batch_id: int) -> None:
         self.star.merge_time(play_rows)
         self.star.merge_users(play_rows)
         facts = songplays_lookup(play_rows, self.star.table("song_lookup")).withColumn("songplay_id", play_key())
