@@ -234,3 +234,19 @@ def test_reload_fails_on_an_empty_star_table(spark):
     from cadence.operators.quality import raise_on_failure
     with pytest.raises(DataQualityError):
         raise_on_failure(report)
+
+
+def test_reload_and_lake_reruns_leave_the_same_tables(spark):
+    root = data_dir("odd")
+    log = read_table(spark, root, "event_log")
+    catalog = read_table(spark, root, "song_catalog")
+    location = tempfile.mkdtemp(prefix="rerun-")
+    first_fact, _ = music.reload_pipeline(spark, log, catalog, "cadence_rerun_check", location)
+    first = {t: rows(spark.table(f"cadence_rerun_check.{t}")) for t in music.STAR_TABLES}
+    music.reload_pipeline(spark, log, catalog, "cadence_rerun_check", location)
+    assert {t: rows(spark.table(f"cadence_rerun_check.{t}")) for t in music.STAR_TABLES} == first
+    out = tempfile.mkdtemp(prefix="lake-rerun-")
+    paths = music.lake_pipeline(spark, log, catalog, out)
+    before = {name: rows(spark.read.parquet(p)) for name, p in paths.items()}
+    music.lake_pipeline(spark, log, catalog, out)
+    assert {name: rows(spark.read.parquet(p)) for name, p in paths.items()} == before
