@@ -561,12 +561,11 @@ class UpsertStar:
 
     def merge_log_batch(self, log: DataFrame) -> None:
         """Time, users and facts of one log batch; the three merges are independent and run concurrently."""
-        play_rows = plays(log).persist(StorageLevel.MEMORY_AND_DISK)  # read by all three merges
-        try:
-            run_concurrently([lambda: self.merge_time(play_rows), lambda: self.merge_users(play_rows),
-                              lambda: self.append_facts(play_rows)])
-        finally:
-            play_rows.unpersist()
+        # Not cached: each merge reads different columns, and a columnar source rescanned with pruning is cheaper
+        # than materializing every column once.
+        play_rows = plays(log)
+        run_concurrently([lambda: self.merge_time(play_rows), lambda: self.merge_users(play_rows),
+                          lambda: self.append_facts(play_rows)])
 
     def facts(self) -> DataFrame:
         paths = self.tables.paths("songplays_part")

@@ -57,7 +57,8 @@ class StarRefresh:
         return stored
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        play_rows = plays(batch).persist(StorageLevel.MEMORY_AND_DISK)  # read by every merge below
+        # Kept for the batch: every merge below reads it, and re-reading means parsing the JSON text again.
+        play_rows = plays(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._merge(play_rows, batch_id)
         finally:
