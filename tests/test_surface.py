@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -146,3 +147,52 @@ def test_count_lines_is_map_and_reduce(spark):
     lines = spark.createDataFrame([(t.lower(),) for t in titles], "value string")
     counts = {r.value: r["count"] for r in count_lines(lines).collect()}
     assert counts["despacito"] == 3 and counts["nice for what"] == 2 and len(counts) == 6
+
+
+def test_sorting_previews_counts_and_checks(spark):
+    from cadence.operators.olap import count_by, group_facts
+    from cadence.operators.normalize import denormalize
+    from cadence.operators.quality import check_columns, check_foreign_keys, check_primary_key, match_coverage
+    from cadence.operators.topk import preview, sort_key, sort_rows, top_rows
+    from cadence.sources.files import from_rows
+
+    trips = from_rows(spark, [(1, 7, 1990, "Lakeport"), (2, 7, None, "Lakeport"), (3, 8, 0, None), (3, 8, 0, None)],
+                      "trip_id int, bikeid int, birthyear int, city string")
+    ordered = sort_rows(trips, [sort_key("birthyear", descending=True), "trip_id"]).collect()
+    assert [r.trip_id for r in ordered] == [1, 3, 3, 2]  # NULLs last when descending
+    assert [r.trip_id for r in preview(trips, 2, ["trip_id"]).collect()] == [1, 2]
+    assert [r.birthyear for r in top_rows(trips, "birthyear", 1).collect()] == [1990]
+    assert [r.birthyear for r in top_rows(trips, "birthyear", 1, descending=False).collect()] == [0]
+    cities = {r.city: r["count"] for r in count_by(trips, "city", counted="trip_id").collect()}
+    assert cities == {"Lakeport": 2, None: 2}
+    facts = group_facts(from_rows(spark, [(7, Decimal("1.00")), (7, Decimal("1.01"))], "b int, d decimal(16,2)"),
+                        "d", "b", avg_type="decimal(20,2)").collect()[0]
+    assert (facts.max_d, facts.min_d, facts.average_d) == (Decimal("1.01"), Decimal("1.00"), Decimal("1.01"))
+    report = {r.column_name: (r.null_violations, r.width_violations)
+              for r in check_columns(trips, ["birthyear"], {"city": 5}).collect()}
+    assert report["birthyear"] == (1, 0) and report["city"] == (0, 2) and report["trip_id"] == (0, 0)
+    dupes = {r.trip_id: r.rows for r in check_primary_key(trips, ["trip_id"]).collect()}
+    assert dupes == {3: 2}
+    bikes = from_rows(spark, [(7,)], "bikeid int")
+    orphans = check_foreign_keys(trips, {"bike": ("bikeid", bikes, "bikeid")}).collect()[0]
+    assert (orphans.orphans, orphans.missing_ids) == (2, 1)
+    cover = match_coverage(trips, F.col("birthyear").isNotNull()).collect()[0]
+    assert (cover.plays, cover.matched, cover.unmatched) == (4, 3, 1)
+    wide = denormalize(trips, [(bikes, "bikeid")], ["trip_id", "city"]).collect()
+    assert sorted(r.trip_id for r in wide) == [1, 2]
+
+
+def test_clustered_and_colocated_tables_answer_key_lookups(spark):
+    from cadence.sinks.tables import write_colocated, write_query_table
+
+    # The album library writes: five albums over three years.
+    albums = spark.createDataFrame(
+        [(1965, "The Beatles", "Rubber Soul", "Oxford"), (1970, "The Carpenters", "Close To You", "San Diego"),
+         (1965, "The Who", "My Generation", "London"), (1966, "The Monkees", "The Monkees", "Los Angeles"),
+         (1970, "The Beatles", "Let it Be", "Liverpool")], "year int, artist_name string, album_name string, city string")
+    out = tempfile.mkdtemp(prefix="keyed-")
+    write_query_table(albums, f"{out}/by_year", ["year"], ["artist_name"], partitions=3)
+    found = key_lookup(spark.read.parquet(f"{out}/by_year"), order=["artist_name"], year=1970).collect()
+    assert [r.artist_name for r in found] == ["The Beatles", "The Carpenters"]
+    write_colocated(albums, "cadence_test_albums", f"{out}/bucketed", 4, ["year"], ["artist_name"])
+    assert spark.table("cadence_test_albums").filter("year = 1965").count() == 2
