@@ -63,13 +63,15 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, sep: str = ",",
 
 
 def reset_schema(spark: SparkSession, db: str, location: str, schemas: Mapping[str, str]) -> None:
-    """Drop and recreate a namespace and its typed, empty, external Parquet tables.
+    """Create the namespace if needed and recreate its typed, empty, external Parquet tables.
 
-    ``schemas``: table name -> column DDL (``"a INT, b STRING"``). Each table lives in ``<location>/<table>``.
+    ``schemas``: table name -> column DDL (``"a INT, b STRING"``). Each table lives in ``<location>/<table>``;
+    ``location`` should be a fresh folder. Only the listed tables are dropped first (their definitions, not their
+    files); other tables of the namespace are left alone.
     """
-    spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{location}'")
+    ensure_database(spark, db, location)
     for table, ddl in schemas.items():
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
         spark.sql(f"CREATE TABLE {db}.{table} ({ddl}) USING parquet LOCATION '{location}/{table}'")
 
 
