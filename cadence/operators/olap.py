@@ -55,15 +55,38 @@ def count_by(df: DataFrame, col: str, counted: str | None = None, out: str = "co
     return df.groupBy(col).agg(measure.alias(out))
 
 
+def rounded_mean(c: str | Column, scale: int, out_type: str) -> Column:
+    """Mean of a decimal column with at most ``scale`` decimals, rounded to ``scale`` decimals with halves away
+    from zero, computed exactly.
+
+    ``avg`` of a decimal first rounds the quotient to a fixed scale, so rounding that again can be off by one unit
+    when groups are very large. Here the sum is taken in whole units of 10^-scale, and the rounded quotient is the
+    exact integer (2|sum| + n - r) / 2n, with r = (2|sum| + n) mod 2n. NULL when the group has no values.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    units = F.sum((x * F.lit(10 ** scale)).cast("decimal(38,0)"))
+    n = F.count(x).cast("decimal(38,0)")
+    top = F.abs(units) * F.lit(2) + n
+    quotient = (top - top % (n * F.lit(2))) / (n * F.lit(2))
+    mean = F.signum(units).cast("decimal(38,0)") * quotient / F.lit(10 ** scale)
+    return F.when(n > 0, mean.cast(out_type))
+
+
 def group_facts(df: DataFrame, fact: str, by: str | Sequence[str], avg_scale: int | None = 2,
                 avg_type: str | None = None) -> DataFrame:
-    """``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` per group; the average rounded half away from zero."""
+    """``max_<fact>``, ``min_<fact>`` and ``average_<fact>`` per group; the average rounded half away from zero.
+
+    With ``avg_type`` a decimal type and ``avg_scale`` set, the rounded mean is exact (``rounded_mean``).
+    """
     by = [by] if isinstance(by, str) else list(by)
-    avg = F.avg(fact)
-    if avg_scale is not None:
-        avg = F.round(avg, avg_scale)
-    if avg_type:
-        avg = avg.cast(avg_type)
+    if avg_type and avg_type.startswith("decimal") and avg_scale is not None:
+        avg = rounded_mean(fact, avg_scale, avg_type)
+    else:
+        avg = F.avg(fact)
+        if avg_scale is not None:
+            avg = F.round(avg, avg_scale)
+        if avg_type:
+            avg = avg.cast(avg_type)
     return df.groupBy(*by).agg(F.max(fact).alias(f"max_{fact}"), F.min(fact).alias(f"min_{fact}"),
                                avg.alias(f"average_{fact}"))
 

@@ -171,3 +171,14 @@ def test_changes_in_order_across_day_buckets(spark):
             if mine[i][2] != mine[i - 1][2]:
                 expected.append((user, mine[i][1], mine[i - 1][2], mine[i][2], i))
     assert got == sorted(expected)
+
+
+def test_rounded_mean_is_exact_for_large_groups(spark):
+    from cadence.operators.olap import rounded_mean
+
+    # 0.01 once and 0.00 many times: the mean sits just below or exactly at half a cent.
+    rows = [(1, Decimal("0.01"))] + [(1, Decimal("0.00"))] * 1_999 + [(2, Decimal("-1.00")), (2, Decimal("-1.01"))] \
+        + [(3, None)]
+    df = spark.createDataFrame(rows, "g int, d decimal(16,2)")
+    got = {r.g: r.m for r in df.groupBy("g").agg(rounded_mean("d", 2, "decimal(20,2)").alias("m")).collect()}
+    assert got == {1: Decimal("0.00"), 2: Decimal("-1.01"), 3: None}
