@@ -68,11 +68,26 @@ def test_latest_write_tables(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_first_tables_have_one_row_per_key(spark, folder):
     root = data_dir(folder)
-    for fn, keys in ((query_tables.session_item_table, ["session_id", "item_in_session"]),
-                     (query_tables.user_session_playlist, ["user_id", "session_id", "item_in_session"]),
-                     (query_tables.song_listeners, ["song", "session_id", "item_in_session"])):
+    plays = read_table(spark, root, "event_log").filter("artist IS NOT NULL AND artist <> ''")
+    for fn, keys, source in (
+            (query_tables.session_item_table, ["session_id", "item_in_session"],
+             plays.select(F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+                          "artist", "song", "length")),
+            (query_tables.user_session_playlist, ["user_id", "session_id", "item_in_session"],
+             plays.select(F.col("userId").try_cast("bigint").alias("user_id"), F.col("sessionId").alias("session_id"),
+                          F.col("itemInSession").alias("item_in_session"), "artist", "song",
+                          F.concat("firstName", F.lit(" "), "lastName").alias("user_name"))),
+            (query_tables.song_listeners, ["song", "session_id", "item_in_session"],
+             plays.filter("song IS NOT NULL").select(
+                 "song", F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+                 F.concat("firstName", F.lit(" "), "lastName").alias("user_name")))):
         table = fn(spark, root)
+        assert table.count() == source.select(*keys).distinct().count(), fn.__name__
         assert table.count() == table.select(*keys).distinct().count(), fn.__name__
+        whole = F.struct(*table.columns)
+        got = table.select(whole.alias("r"))
+        src = source.select(whole.alias("s"))
+        assert got.join(src, got.r.eqNullSafe(src.s), "left_anti").count() == 0, fn.__name__
 
 
 def test_cashier_ids_are_dense_and_rejoin(spark):
