@@ -55,3 +55,26 @@ def test_user_windows_are_split_by_day(spark):
 def test_native_queries_run_no_python(spark, query):
     plan = formatted_plan(query(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
+
+
+def test_line_items_are_shuffled_once_for_the_customer_joins(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = rental.revenue_day_rating_city_top20(spark, data_dir("sf0.001"))
+        df.collect()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    lines = [line.strip() for line in buf.getvalue().splitlines()]
+    by_customer = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(o_custkey" in line]
+    assert by_customer
+    for i in by_customer:  # customers meet the orders table itself, not line items already joined to orders
+        for line in lines[i + 1:]:
+            assert "Join" not in line and "Exchange" not in line, line
+            if "FileScan" in line:
+                assert "FileScan parquet [o_orderkey" in line or "FileScan parquet [c_custkey" in line, line
+                break
