@@ -78,3 +78,17 @@ def test_line_items_are_shuffled_once_for_the_customer_joins(spark):
             if "FileScan" in line:
                 assert "FileScan parquet [o_orderkey" in line or "FileScan parquet [c_custkey" in line, line
                 break
+
+
+def test_monthly_slice_of_a_partitioned_table_prunes_folders(spark):
+    import tempfile
+
+    from cadence.sources.files import read_period
+    from cadence.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="pruned-")
+    trips.backfill_months(read_table(spark, data_dir("sf0.01"), "bike_trips"), out, (2026, 3), (2026, 5))
+    df = read_period(spark, out, 2026, 4)
+    plan = formatted_plan(df)
+    assert "PartitionFilters" in plan and "(year" in plan and "(month" in plan
+    assert df.filter("month <> 4").count() == 0 and df.count() > 0
