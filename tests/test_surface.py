@@ -196,3 +196,13 @@ def test_clustered_and_colocated_tables_answer_key_lookups(spark):
     assert [r.artist_name for r in found] == ["The Beatles", "The Carpenters"]
     write_colocated(albums, "cadence_test_albums", f"{out}/bucketed", 4, ["year"], ["artist_name"])
     assert spark.table("cadence_test_albums").filter("year = 1965").count() == 2
+
+
+def test_period_template_reads_one_folder(spark):
+    from cadence.sources.files import read_period
+
+    work = tempfile.mkdtemp(prefix="period-")
+    for month in (6, 7):
+        spark.createDataFrame([(month, 1), (month, 2)], "m int, x int").write.parquet(f"{work}/2026/{month}")
+    got = read_period(spark, work + "/{year}/{month}", 2026, 7).collect()
+    assert sorted(r.x for r in got) == [1, 2] and {r.m for r in got} == {7}
