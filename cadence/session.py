@@ -102,3 +102,22 @@ def run_concurrently(actions, max_workers: int | None = None) -> list:
     with ThreadPoolExecutor(max_workers=max_workers or len(actions) or 1) as pool:
         futures = [pool.submit(a) for a in actions]
     return [f.result() for f in futures]
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so that each holds about ``target_partition_bytes`` of the input (at least two
+    per core, so every core has work while stragglers finish); adaptive execution then coalesces the small ones
+    and splits skewed ones. Scan splits match the same size, and a partition counts as skewed once it is five
+    times the median and above twice the target.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 4),
+    }

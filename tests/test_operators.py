@@ -182,3 +182,13 @@ def test_rounded_mean_is_exact_for_large_groups(spark):
     df = spark.createDataFrame(rows, "g int, d decimal(16,2)")
     got = {r.g: r.m for r in df.groupBy("g").agg(rounded_mean("d", 2, "decimal(20,2)").alias("m")).collect()}
     assert got == {1: Decimal("0.00"), 2: Decimal("-1.01"), 3: None}
+
+
+def test_scale_settings_size_partitions_from_input():
+    from cadence.session import scale_settings
+
+    big = scale_settings(100 * 2**40, 8_000)  # 100 TiB on 8,000 cores
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 << 20)
+    small = scale_settings(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == 512 << 20
