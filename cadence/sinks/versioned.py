@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder that the same job reads fails after deleting the data, and readers see a half
 written folder. Here a merge reads version n and writes version n + 1; only after the write succeeds does a
-manifest row make n + 1 current, so readers always see a complete version. Older versions stay on disk.
+manifest row make n + 1 current, so readers always see a complete version. Older versions stay on disk, and a
+version whose writer died before committing it stays unreferenced.
 
 One ``VersionedTables`` object is the single writer of its root: it reads the manifest once and keeps it in
 memory, reserves version numbers under a lock, and appends manifest rows one at a time, so commits of different
@@ -12,6 +13,7 @@ tables may run from several threads at once. Readers in other processes read the
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +64,9 @@ class VersionedTables:
             reserved = state.setdefault(f"_reserved:{name}", [])
             committed = state.get(name, [])
             version = max([v for v, _ in committed] + [v for v, _ in reserved] + [0]) + 1
-            path = f"{self.root}/{name}/v{version:06d}"
+            # A unique suffix: a version written by an attempt that died before its manifest row is never
+            # reused or overwritten; it stays unreferenced.
+            path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:12]}"
             reserved.append((version, path))
         df.write.mode("errorifexists").parquet(path)
         marker = self.spark.createDataFrame([(name, version, path)], "table_name string, version int, path string")

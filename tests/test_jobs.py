@@ -265,3 +265,18 @@ def test_reload_and_lake_reruns_leave_the_same_tables(spark):
     before = {name: rows(spark.read.parquet(p)) for name, p in paths.items()}
     music.lake_pipeline(spark, log, catalog, out)
     assert {name: rows(spark.read.parquet(p)) for name, p in paths.items()} == before
+
+
+def test_versioned_tables_survive_an_uncommitted_version(spark):
+    from cadence.sinks.versioned import VersionedTables
+
+    root = tempfile.mkdtemp(prefix="versions-")
+    tables = VersionedTables(spark, root)
+    tables.commit("t", spark.range(3))
+    # A writer that died after writing its data but before its manifest row: its folder exists, unreferenced.
+    spark.range(100).write.parquet(f"{root}/t/v000002-orphan")
+    again = VersionedTables(spark, root)
+    assert again.version("t") == 1 and again.current("t").count() == 3
+    again.commit("t", spark.range(5))
+    reader = VersionedTables(spark, root)
+    assert reader.version("t") == 2 and reader.current("t").count() == 5 and len(reader.paths("t")) == 2
