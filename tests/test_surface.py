@@ -206,3 +206,13 @@ def test_period_template_reads_one_folder(spark):
         spark.createDataFrame([(month, 1), (month, 2)], "m int, x int").write.parquet(f"{work}/2026/{month}")
     got = read_period(spark, work + "/{year}/{month}", 2026, 7).collect()
     assert sorted(r.x for r in got) == [1, 2] and {r.m for r in got} == {7}
+
+
+def test_command_line_runs_a_query(spark):
+    from cadence.__main__ import available_queries, main
+
+    queries = available_queries()
+    assert "weblog.top_hosts" in queries and "music.lake_star_build" in queries
+    out = tempfile.mkdtemp(prefix="cli-") + "/result"
+    assert main(["weblog.top_hosts", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 10
