@@ -460,14 +460,15 @@ def reload_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, db:
                       lambda: reload_table(catalog, f"{db}.staging_songs")])
     events = spark.table(f"{db}.staging_events")
     songs = spark.table(f"{db}.staging_songs")
-    reload_table(songplays_left(plays(events), songs), f"{db}.songplays")
-    fact = spark.table(f"{db}.songplays")
+    # Only time is built from the fact; the fact and the other three dimensions load side by side.
     run_concurrently([
+        lambda: reload_table(songplays_left(plays(events), songs), f"{db}.songplays"),
         lambda: reload_table(dim_users(events, "reload"), f"{db}.users"),
         lambda: reload_table(dim_songs(songs, "reload"), f"{db}.songs"),
         lambda: reload_table(dim_artists(songs, "reload"), f"{db}.artists"),
-        lambda: reload_table(dim_time(events, "reload", fact=fact), f"{db}.time"),
     ])
+    fact = spark.table(f"{db}.songplays")
+    reload_table(dim_time(events, "reload", fact=fact), f"{db}.time")
     report = check_has_rows({t: spark.table(f"{db}.{t}") for t in STAR_TABLES})
     return fact, report
 
