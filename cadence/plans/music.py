@@ -553,6 +553,9 @@ class UpsertStar:
 
     def append_facts(self, play_rows: DataFrame) -> None:
         lookup = self.table("song_lookup")
+        if lookup is None:  # no catalog loaded yet: every play stays unmatched
+            lookup = self.spark.createDataFrame([], "_title string, _artist string, _duration double, "
+                                                    "song_id string, artist_id string")
         facts = songplays_lookup(play_rows, lookup)
         current = self.facts()
         start = 1 if current is None else (current.agg(F.max("songplay_id")).collect()[0][0] or 0) + 1

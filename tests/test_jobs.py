@@ -280,3 +280,11 @@ def test_versioned_tables_survive_an_uncommitted_version(spark):
     again.commit("t", spark.range(5))
     reader = VersionedTables(spark, root)
     assert reader.version("t") == 2 and reader.current("t").count() == 5 and len(reader.paths("t")) == 2
+
+
+def test_log_batch_before_any_catalog_keeps_plays_unmatched(spark):
+    log = read_table(spark, data_dir("sf0.001"), "event_log")
+    star = music.upsert_pipeline(spark, [log], [], tempfile.mkdtemp(prefix="no-catalog-"))
+    facts = star.facts()
+    assert facts.count() == log.filter("page = 'NextSong'").count()
+    assert facts.filter("song_id IS NOT NULL").count() == 0
