@@ -25,6 +25,8 @@ from cadence.session import ensure_utc
 from cadence.tables import EVENT_LOG_SCHEMA
 
 STREAM_FACT_COLS = ("songplay_id",) + FACT_COLS
+STREAM_FACT_DDL = ("songplay_id string, start_time timestamp, user_id bigint, level string, song_id string, "
+                   "artist_id string, session_id bigint, location string, user_agent string")
 
 
 def play_key(session="sessionId", item="itemInSession", ts="ts"):
@@ -83,9 +85,8 @@ class StarRefresh:
 
     def facts(self) -> DataFrame:
         stored = self._stored_facts()
-        if stored is None:
-            return self.spark.createDataFrame([], "songplay_id string").select(
-                "songplay_id", *[F.lit(None).alias(c) for c in FACT_COLS])
+        if stored is None:  # no batch processed yet: the empty fact, typed
+            return self.spark.createDataFrame([], STREAM_FACT_DDL)
         return stored.select(*STREAM_FACT_COLS)
 
 

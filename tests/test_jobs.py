@@ -288,3 +288,12 @@ def test_log_batch_before_any_catalog_keeps_plays_unmatched(spark):
     facts = star.facts()
     assert facts.count() == log.filter("page = 'NextSong'").count()
     assert facts.filter("song_id IS NOT NULL").count() == 0
+
+
+def test_stream_without_files_gives_the_typed_empty_fact(spark):
+    work = tempfile.mkdtemp(prefix="empty-stream-")
+    os.makedirs(f"{work}/incoming")
+    catalog = read_table(spark, data_dir("sf0.001"), "song_catalog")
+    facts = refresh_star(spark, f"{work}/incoming", catalog, f"{work}/star", f"{work}/ckpt")
+    assert facts.count() == 0
+    assert dict(facts.dtypes)["start_time"] == "timestamp" and dict(facts.dtypes)["user_id"] == "bigint"
