@@ -1,0 +1,19 @@
+"""Tables that an operator writes between its steps, in the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cadence.session import scratch_path
+
+
+def settle(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    The result no longer depends on the executors that computed it, costly steps run once, and the planner knows
+    the table's real size, so it broadcasts the table in later joins only below its own size limit.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
