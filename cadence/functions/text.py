@@ -37,11 +37,6 @@ def text_number_via_double(c, dtype: str = "bigint") -> Column:
     return col_of(c).try_cast("double").try_cast(dtype)
 
 
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast several columns, NULL where a value does not convert."""
-    return df.withColumns({name: F.col(name).try_cast(dtype) for name, dtype in types.items()})
-
-
 def tokenize(c, sep: str = " ") -> Column:
     """Split on every single separator; two separators in a row give an empty token."""
     return F.split(col_of(c), _regex_literal(sep), -1)

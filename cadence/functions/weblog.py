@@ -34,19 +34,25 @@ def content_size(size_text) -> Column:
     return F.when(s == "-", F.lit(0).cast("bigint")).otherwise(s.try_cast("bigint"))
 
 
-def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
-    """One output row per input line: the line plus host .. content_size and event_time (UTC)."""
-    line = F.col(col)
-    ok = line.rlike(ACCESS_LOG_PATTERN)
+def access_log_groups(line: Column) -> Column:
+    """The nine matched texts of a line with the time last, or NULL if it does not match.
+
+    One replacement lays out all groups: no other group can hold the white space that parts them.
+    """
+    layout = "\n".join(f"${i}" for i in (1, 2, 3, 5, 6, 7, 8, 9, 4))
+    parts = F.split(F.regexp_replace(line, f"(?s){ACCESS_LOG_PATTERN}.*", layout), "\n", 9)
+    return F.when(line.rlike(ACCESS_LOG_PATTERN), parts)
 
-    def group(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(line, ACCESS_LOG_PATTERN, i))
 
-    parsed = lines.select(
-        line.alias("value"),
-        *[group(i + 1).alias(name) for i, name in enumerate(ACCESS_LOG_FIELDS[:7])],
-        group(8).cast("int").alias("response_code"),
-        content_size(group(9)).alias("content_size"),
+def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
+    """One output row per input line: the line plus host .. content_size and event_time (UTC)."""
+    places = dict(zip(ACCESS_LOG_FIELDS, (0, 1, 2, 8, 3, 4, 5, 6, 7)))
+    group = {name: F.get("_groups", F.lit(i)) for name, i in places.items()}
+    parsed = lines.select(F.col(col).alias("value"), access_log_groups(F.col(col)).alias("_groups")).select(
+        "value",
+        *[group[name].alias(name) for name in ACCESS_LOG_FIELDS[:7]],
+        group["response_code"].cast("int").alias("response_code"),
+        content_size(group["content_size"]).alias("content_size"),
     )
     return parsed.withColumn("event_time", parse_log_time("date_time"))
 

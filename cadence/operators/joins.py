@@ -1,8 +1,7 @@
 """Equi-joins: foreign-key chains, star joins and anti joins.
 
 Join strategy is left to Catalyst and adaptive execution: a side is broadcast only when its measured or estimated
-size is under the session's threshold, or when the caller passes a table whose size is bounded by construction
-(``small=...``). Skewed sort-merge joins are split at run time by adaptive skew handling.
+size is under the session's threshold. Skewed sort-merge joins are split at run time by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -22,23 +21,16 @@ def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[
 
 
 def star_join(fact: DataFrame, dims: Mapping[str, tuple[DataFrame, str | Sequence[str]]],
-              cols: Iterable[str | Column] | None = None, where: Column | None = None,
-              small: Iterable[str] = ()) -> DataFrame:
-    """Replace fact keys by dimension attributes; ``small`` names dimensions known to be of bounded size."""
-    small = set(small)
+              cols: Iterable[str | Column] | None = None, where: Column | None = None) -> DataFrame:
+    """Replace fact keys by dimension attributes."""
     out = fact
-    for name, (dim, key) in dims.items():
-        out = out.join(F.broadcast(dim) if name in small else dim, on=key, how="inner")
+    for dim, key in dims.values():
+        out = out.join(dim, on=key, how="inner")
     if where is not None:
         out = out.filter(where)
     return out.select(*cols) if cols is not None else out
 
 
-def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no match in ``right`` (NOT EXISTS)."""
-    return left.join(right, on=on, how="left_anti")
-
-
 def pages_not_visited(log: DataFrame, visited_filter: Column, page_col: str = "page") -> DataFrame:
     """Distinct non-NULL pages of the log minus the pages on rows meeting ``visited_filter``."""
     pages = log.select(page_col).where(F.col(page_col).isNotNull()).distinct()

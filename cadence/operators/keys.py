@@ -55,9 +55,3 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], key_col:
 def number_rows(df: DataFrame, order: Sequence[str | Column], col: str = "seq", start: int = 1) -> DataFrame:
     """Number rows 1..N in ``order`` without funnelling them through one task."""
     return assign_surrogate_keys(df, order, key_col=col, start=start)
-
-
-def unique_ids(df: DataFrame, col: str, start: int | Column = 0) -> DataFrame:
-    """Unique (not dense) 64-bit ids with no ordering promise, from ``start`` upwards; no shuffle."""
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return df.withColumn(col, (start_col + F.monotonically_increasing_id()).cast("bigint"))

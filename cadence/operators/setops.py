@@ -8,11 +8,3 @@ from pyspark.sql import DataFrame
 def except_values(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` that do not occur in ``right`` (SQL ``EXCEPT DISTINCT``)."""
     return left.subtract(right)
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Rows of every frame, by column name, missing columns NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

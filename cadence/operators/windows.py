@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def _suffix_count(df: DataFrame, user: str, order_desc: list[str], marker: Column, out: str, frame: str,
@@ -40,7 +40,7 @@ def _suffix_count(df: DataFrame, user: str, order_desc: list[str], marker: Colum
 
 
 def event_phase(log: DataFrame, marker: Column, user: str = "userId", ts: str = "ts", out: str = "phase",
-                bucket_ms: int = DAY_MS) -> DataFrame:
+                bucket_ms: int = HOUR_MS) -> DataFrame:
     """Per user, the number of marker rows at or after each row's time (RANGE frame: equal times share a value).
 
     Rows after the user's last marker get 0.
@@ -49,7 +49,7 @@ def event_phase(log: DataFrame, marker: Column, user: str = "userId", ts: str =
 
 
 def event_periods(log: DataFrame, marker: Column, user: str = "userId", order_desc: tuple[str, ...] = (
-        "ts", "sessionId", "itemInSession"), out: str = "period", bucket_ms: int = DAY_MS) -> DataFrame:
+        "ts", "sessionId", "itemInSession"), out: str = "period", bucket_ms: int = HOUR_MS) -> DataFrame:
     """Per user, walking back from the latest row, the number of marker rows seen so far, current row included.
 
     ROWS frame over ``order_desc`` (all descending); rows tied on every order column are interchangeable.
@@ -63,28 +63,28 @@ def avg_count_per_group(df: DataFrame, keys: list[str], row_filter: Column, out:
     return counts.agg(F.avg("_n").cast("double").alias(out))
 
 
-def changes_in_order(df: DataFrame, user: str, order: list[str], value: str, bucket_ms: int = DAY_MS) -> DataFrame:
+def changes_in_order(df: DataFrame, user: str, order: list[str], value: str, bucket_ms: int = HOUR_MS) -> DataFrame:
     """Rows where ``value`` differs from the same user's previous row in ``order`` (ascending; the first column is
     a time in ms), with ``previous`` (the earlier value) and ``rows_before`` (the user's rows before this one).
 
-    Two levels, as for the running counts: a window over (user, day) gives the previous value and position inside
-    the day; a small per-(user, day) table gives each day's last value and the rows of earlier days. The first row
-    of a day takes the previous day's last value.
+    Two levels, as for the running counts: a window over (user, hour) gives the previous value and position inside
+    the hour; a small per-(user, hour) table gives each hour's last value and the rows of earlier hours. The first row
+    of an hour takes the last value before it.
     """
     o = [F.col(c) for c in order]
     staged = df.withColumn("_c_bucket", F.floor(F.col(order[0]) / F.lit(bucket_ms)))
     w = Window.partitionBy(user, "_c_bucket").orderBy(*o)
     inner = (staged.withColumn("_c_prev", F.lag(value).over(w))
              .withColumn("_c_pos", F.row_number().over(w)))
-    per_day = staged.groupBy(F.col(user).alias("_c_user"), F.col("_c_bucket").alias("_c_day")).agg(
+    per_hour = staged.groupBy(F.col(user).alias("_c_user"), F.col("_c_bucket").alias("_c_hour")).agg(
         F.max_by(F.col(value), F.struct(*o)).alias("_c_last"), F.count(F.lit(1)).alias("_c_n"))
-    days = Window.partitionBy("_c_user").orderBy("_c_day")
-    per_day = per_day.select("_c_user", "_c_day", F.lag("_c_last").over(days).alias("_c_prev_day"),
-                             F.coalesce(F.sum("_c_n").over(days.rowsBetween(Window.unboundedPreceding, -1)),
+    hours = Window.partitionBy("_c_user").orderBy("_c_hour")
+    per_hour = per_hour.select("_c_user", "_c_hour", F.lag("_c_last").over(hours).alias("_c_prev_hour"),
+                             F.coalesce(F.sum("_c_n").over(hours.rowsBetween(Window.unboundedPreceding, -1)),
                                         F.lit(0)).alias("_c_before"))
-    joined = inner.join(per_day, (F.col(user) == F.col("_c_user")) & (F.col("_c_bucket") == F.col("_c_day")))
-    prev = F.when(F.col("_c_pos") == 1, F.col("_c_prev_day")).otherwise(F.col("_c_prev"))
+    joined = inner.join(per_hour, (F.col(user) == F.col("_c_user")) & (F.col("_c_bucket") == F.col("_c_hour")))
+    prev = F.when(F.col("_c_pos") == 1, F.col("_c_prev_hour")).otherwise(F.col("_c_prev"))
     out = (joined.withColumn("previous", prev)
            .withColumn("rows_before", (F.col("_c_before") + F.col("_c_pos") - 1).cast("bigint"))
            .filter(F.col("previous").isNotNull() & (F.col("previous") != F.col(value))))
-    return out.drop("_c_bucket", "_c_prev", "_c_pos", "_c_user", "_c_day", "_c_prev_day", "_c_before")
+    return out.drop("_c_bucket", "_c_prev", "_c_pos", "_c_user", "_c_hour", "_c_prev_hour", "_c_before")

@@ -7,6 +7,9 @@ large share of the log does not land in one task. Numbering a user's events uses
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from cadence.operators.topk import top_by_count, top_with_ties
 from cadence.operators.windows import avg_count_per_group, changes_in_order, event_periods, event_phase
 from cadence.session import ensure_utc, scratch_path
 from cadence.sinks.tables import ensure_database, reload_table
-from cadence.sources.files import read_json_inferred
+from cadence.sources.files import read_json_inferred, stage_json_by_paths
 from cadence.tables import read_table
 
 # Text columns of the log and the staging width they are cut to (bytes of UTF-8).
@@ -55,6 +58,44 @@ def female_user_count(spark: SparkSession, root: str) -> DataFrame:
     return count_distinct_where(log, "userId", (F.col("gender") == "F") & (F.col("userId") != ""), out="users")
 
 
+def weekly_listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first play and weeks since then: the listeners of that first week, and how many played again.
+
+    A listener's weeks are gathered as a set, which has as many members as the log has weeks at most.
+    """
+    ensure_utc(spark)
+    week = F.to_date(F.date_trunc("week", F.timestamp_millis("ts")))
+    weeks = plays(_log(spark, root)).filter("userId <> ''").groupBy("userId").agg(F.collect_set(week).alias("weeks"))
+    since = lambda later, first: F.floor(F.date_diff(later, first) / 7).cast("int")
+    active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", since(F.col("week"), F.col("cohort_week")).alias("weeks_since"))
+              .agg(F.count("*").alias("listeners")))
+    last = active.agg(F.max(F.date_add("cohort_week", 7 * F.col("weeks_since")))).first()[0]
+    sizes = active.filter("weeks_since = 0").select("cohort_week", F.col("listeners").alias("cohort_size"))
+    every_week = sizes.withColumn("weeks_since", F.explode(F.sequence(F.lit(0), since(F.lit(last).cast("date"), F.col("cohort_week")))))
+    return every_week.join(active, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "cohort_size", F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"))
+
+
+EVENT_PATHS = Path(__file__).with_name("event_log_paths.json")
+STAGED_TYPES = {"iteminsession": "int", "length": "double", "registration": "bigint", "sessionid": "bigint",
+                "status": "int", "userid": "bigint"}
+
+
+def stage_events_by_path(spark: SparkSession, path: str, out: str, mapping: str | None = None, db: str = "cadence_staging") -> DataFrame:
+    """Empty the staging table of events, then fill it from JSON lines below ``path``; returns the table.
+
+    ``mapping`` is the text of a JSON object with one JSON path for each column (by default, ``event_log_paths.json``
+    beside this module). ``ts`` becomes a UTC timestamp; a value that is no number gives NULL in a number's column.
+    """
+    ensure_utc(spark)
+    events = stage_json_by_paths(spark, path, json.loads(mapping or EVENT_PATHS.read_text()), STAGED_TYPES, epoch_ms_cols=["ts"])
+    ensure_database(spark, db, out)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.events_by_path ({events.schema.toDDL()}) USING parquet LOCATION '{out}/events_by_path'")
+    reload_table(events, f"{db}.events_by_path")
+    return spark.table(f"{db}.events_by_path")
+
+
 def plays_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Plays per UTC hour of day."""
     ensure_utc(spark)
@@ -270,3 +311,13 @@ SELECT user_id, ts, sessionId, itemInSession, from_level, to_level, plays_before
     FROM event_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
     WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession))
 WHERE from_level IS NOT NULL AND from_level <> to_level"""
+WEEKLY_LISTENER_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+               FROM event_log WHERE page = 'NextSong' AND userId <> ''),
+     cohorts AS (SELECT userId, min(week) AS cohort_week FROM weeks GROUP BY 1),
+     sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+     grid AS (SELECT cohort_week, cohort_size, unnest(range((SELECT max(week) FROM weeks) - cohort_week + 1)) AS days FROM sizes)
+SELECT g.cohort_week, CAST(g.days // 7 AS INTEGER) AS weeks_since, g.cohort_size,
+       (SELECT count(*) FROM weeks w JOIN cohorts c USING (userId)
+        WHERE c.cohort_week = g.cohort_week AND w.week = g.cohort_week + CAST(g.days AS INTEGER)) AS listeners
+FROM grid g WHERE g.days % 7 = 0"""

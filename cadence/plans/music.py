@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from cadence.functions.time import date_parts, epoch_to_timestamp, hash_key, seconds_text
 from cadence.functions.text import to_number
 from cadence.operators.cleaning import dedupe_rows, plays
-from cadence.operators.keys import assign_surrogate_keys, unique_ids
+from cadence.operators.keys import assign_surrogate_keys
 from cadence.operators.quality import check_has_rows, check_primary_key, raise_on_failure
 from cadence.session import ensure_utc, run_concurrently, scratch_path
 from cadence.sinks.merge import first_per_key, insert_ignore, upsert_columns
@@ -305,11 +305,9 @@ def top_artists_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
     """
     ensure_utc(spark)
     keys = ["hour", "level", "song", "artist"]
-    # One shuffle on the grouping keys serves both the exact-repeat removal (rows equal in every column share
-    # those keys) and the count per key. A key is (hour, level, title, artist), so even a song holding a large
-    # share of plays is spread over 48 hour-and-level partitions.
-    log = (plays(load_log(spark, root)).withColumn("hour", F.hour(epoch_to_timestamp("ts", "s")).cast("int"))
-           .repartition(*keys).distinct())
+    # Repeats are removed by a hash of the whole row, which spreads the plays of any one song evenly. The count per
+    # key then only moves partial counts.
+    log = dedupe_rows(plays(load_log(spark, root))).withColumn("hour", F.hour(epoch_to_timestamp("ts", "s")).cast("int"))
     catalog = dedupe_rows(load_catalog(spark, root))
     per_key = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "artist_id")
@@ -411,7 +409,7 @@ def warehouse_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     """Stage both sources unchanged, then INSERT the fact and the four dimensions, then check every table.
 
     Fact rows: signed-in plays joined to every staged catalog row with the same title and artist name (fan-out,
-    repeated catalog rows included). songplay_id continues after the current maximum, unique per row. A re-run
+    repeated catalog rows included). songplay_id counts on from the current maximum. A re-run
     without ``reset`` appends. Returns the fact table.
     """
     ensure_utc(spark)
@@ -423,7 +421,7 @@ def warehouse_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     songs = spark.table(f"{db}.staging_songs")
     facts = songplays_inner(signed_in(plays(events)), songs)
     start = _max_id(spark, f"{db}.songplays", "songplay_id") + 1
-    append_rows(unique_ids(facts, "songplay_id", start), f"{db}.songplays")
+    append_rows(assign_surrogate_keys(facts, FACT_COLS, "songplay_id", start), f"{db}.songplays")
     append_rows(dim_users(events, "warehouse"), f"{db}.users")
     append_rows(dim_songs(songs, "warehouse"), f"{db}.songs")
     append_rows(dim_artists(songs, "warehouse"), f"{db}.artists")

@@ -31,7 +31,7 @@ def consolidate_plays_csv(rows: DataFrame, path: str) -> DataFrame:
     write_csv(rows.select(*CONSOLIDATED_COLS), path, quote_all=True)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CONSOLIDATED_COLS])
     return (rows.sparkSession.read.schema(schema).option("header", True).option("escape", '"')
-            .option("nullValue", CSV_NULL).csv(path))
+            .option("multiLine", True).option("nullValue", CSV_NULL).csv(path))
 
 
 def event_csv_consolidate(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,8 @@ from cadence.functions.time import date_key
 from cadence.operators.olap import cube, cuboid, cuboid_top, grouping_sets, table_counts, union_levels, value_range
 from cadence.operators.quality import check_foreign_keys
 from cadence.operators.topk import top_by_sum
+from cadence.session import run_concurrently, scratch_path
+from cadence.sinks.tables import write_parquet
 from cadence.tables import read_table
 
 SOURCE_TABLES = ("lineitem", "orders", "customer", "part", "supplier", "nation", "region")
@@ -79,12 +81,15 @@ def _with_customer(spark: SparkSession, root: str, pay: DataFrame, geo: bool, co
     return pay.join(order_customers(spark, root, geo, country), "l_orderkey")
 
 
-def _order_month_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per (order, payment month): line items pre-summed before the order/customer joins."""
-    li = read_table(spark, root, "lineitem", columns=["l_orderkey", "l_extendedprice", "l_shipdate"])
-    per_order = (li.groupBy("l_orderkey", F.month("l_shipdate").cast("int").alias("month"))
-                 .agg(F.sum(F.col("l_extendedprice").cast("decimal(18,2)")).alias("amount")))
-    return _with_customer(spark, root, per_order, True, True)
+def _month_country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per (payment month, country), the finest level of the cube.
+
+    Line items are shuffled once, for the join on the order key; what follows carries partial sums of few groups.
+    """
+    li = read_table(spark, root, "lineitem", columns=["l_orderkey", "l_extendedprice", "l_shipdate"]).select(
+        "l_orderkey", F.month("l_shipdate").cast("int").alias("month"),
+        F.col("l_extendedprice").cast("decimal(18,2)").alias("amount"))
+    return _with_customer(spark, root, li, True, True).groupBy("month", "country").agg(F.sum("amount").alias("amount"))
 
 
 # ---------------------------------------------------------------------------------------------- star tables
@@ -156,14 +161,24 @@ def revenue_title_month_city(spark: SparkSession, root: str) -> DataFrame:
     return cuboid(pay, ["title", "month", "city"], "amount")
 
 
+STAR_BUILDERS = {"dim_date": dim_date, "dim_customer": dim_customer, "dim_movie": dim_movie, "dim_store": dim_store,
+                 "fact_sales": fact_sales}
+
+
+def build_star(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Write the sales fact and its four dimensions below ``out``, replacing earlier ones; returns the written tables."""
+    run_concurrently([lambda name=name, build=build: write_parquet(build(spark, root), f"{out}/{name}")
+                      for name, build in STAR_BUILDERS.items()])
+    return {name: spark.read.parquet(f"{out}/{name}") for name in STAR_BUILDERS}
+
+
 def revenue_title_month_city_star(spark: SparkSession, root: str) -> DataFrame:
-    """The same question answered from the star (fact plus movie, customer and date dimensions)."""
-    fact = fact_sales(spark, root)
-    movie = dim_movie(spark, root).select("movie_key", "title")
-    customer = dim_customer(spark, root).select("customer_key", "city")
-    dates = dim_date(spark, root).select("date_key", F.col("month").cast("int").alias("month"))
-    star = fact.join(movie, "movie_key").join(customer, "customer_key").join(dates, "date_key")
-    return cuboid(star, ["title", "month", "city"], "sales_amount")
+    """Build the star, then answer revenue per (title, month, city) from its written tables alone."""
+    star = build_star(spark, root, scratch_path(spark, "rental-star"))
+    dates = star["dim_date"].select("date_key", F.col("month").cast("int").alias("month"))
+    sales = (star["fact_sales"].join(star["dim_movie"].select("movie_key", "title"), "movie_key")
+             .join(star["dim_customer"].select("customer_key", "city"), "customer_key").join(dates, "date_key"))
+    return cuboid(sales, ["title", "month", "city"], "sales_amount")
 
 
 def _daily(spark: SparkSession, root: str, country: bool = False) -> DataFrame:
@@ -201,18 +216,18 @@ def revenue_dice(spark: SparkSession, root: str, ratings=("STANDARD", "PROMO"),
 
 def revenue_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
     """Total, by month, by country and by both, in one aggregate pass with a level label."""
-    return grouping_sets(_order_month_revenue(spark, root), ["month", "country"], list(REVENUE_LEVELS), "amount",
+    return grouping_sets(_month_country_revenue(spark, root), ["month", "country"], list(REVENUE_LEVELS), "amount",
                          level_names=REVENUE_LEVELS, out_type=REVENUE_TYPE)
 
 
 def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
     """Cube over (month, country); NULL marks a sub-total."""
-    return cube(_order_month_revenue(spark, root), ["month", "country"], "amount", out_type=REVENUE_TYPE)
+    return cube(_month_country_revenue(spark, root), ["month", "country"], "amount", out_type=REVENUE_TYPE)
 
 
 def revenue_union_levels(spark: SparkSession, root: str) -> DataFrame:
     """The cube's four levels as a union of four aggregates, month as text."""
-    return union_levels(_order_month_revenue(spark, root), list(REVENUE_LEVELS), "amount",
+    return union_levels(_month_country_revenue(spark, root), list(REVENUE_LEVELS), "amount",
                         casts={"month": "string"}, out_type=REVENUE_TYPE)
 
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.functions.text import tokenize
-from cadence.functions.weblog import ACCESS_LOG_PATTERN, parse_access_log, valid_requests
+from cadence.functions.udfs import apply_map_udf
+from cadence.functions.weblog import (ACCESS_LOG_FIELDS, ACCESS_LOG_PATTERN, map_to_columns, parse_access_log,
+                                      valid_requests)
 from cadence.operators.topk import top_by_count, top_k
 from cadence.session import ensure_utc
+from cadence.sinks.tables import read_partitioned, write_parquet, write_partitioned
 from cadence.sources.files import read_text_lines
 from cadence.tables import read_table
 
@@ -32,6 +39,40 @@ def access_log_parse_text(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(read_text_lines(spark, path))
 
 
+REQUEST_SCHEMA = T.StructType([T.StructField("event_time", T.TimestampType())] + [
+    T.StructField(name, T.StringType()) for name in ACCESS_LOG_FIELDS if name not in ("date_time", "response_code", "content_size")] + [
+    T.StructField("response_code", T.IntegerType()), T.StructField("content_size", T.LongType()), T.StructField("log_date", T.DateType())])
+
+
+def load_access_log(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load plain and gzip log files below ``path`` into a table of requests partitioned by UTC day; returns it.
+
+    Lines that are not requests go unchanged to a table of rejects beside it. Both tables are replaced as a whole,
+    so loading the same files again leaves them as they are.
+    """
+    lines = read_text_lines(spark, path)
+    requests = parse_lines(lines.filter(F.col("value").rlike(ACCESS_LOG_PATTERN))).withColumn("log_date", F.to_date("event_time"))
+    write_partitioned(requests.select(REQUEST_SCHEMA.names), f"{out}/requests", ["log_date"])
+    write_parquet(lines.filter(~F.col("value").rlike(ACCESS_LOG_PATTERN)), f"{out}/rejects")
+    return read_partitioned(spark, f"{out}/requests", REQUEST_SCHEMA).select("log_date", *REQUEST_SCHEMA.names[:-1])
+
+
+def line_fields(line: str) -> dict[str, str] | None:
+    """The named texts of one log line, or None if it is malformed."""
+    match = re.match(ACCESS_LOG_PATTERN, line)
+    if match is None:
+        return None
+    fields = dict(zip(ACCESS_LOG_FIELDS, match.groups(default="")))
+    fields["response_code"] = fields["response_code"].lstrip("0") or "0"
+    fields["content_size"] = "0" if fields["content_size"] == "-" else fields["content_size"]
+    return fields
+
+
+def access_log_fields(spark: SparkSession, root: str, parser=line_fields, names: Sequence[str] = ACCESS_LOG_FIELDS) -> DataFrame:
+    """Every line with chosen fields of the map that a line parser returns; NULL where the map or the field is missing."""
+    return map_to_columns(apply_map_udf(_lines(spark, root), parser, "value"), "fields", list(names))
+
+
 def access_line_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each raw line split on single spaces (two spaces give an empty token)."""
     return _lines(spark, root).select("value", tokenize("value").alias("tokens"))

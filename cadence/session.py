@@ -82,14 +82,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def run_concurrently(actions, max_workers: int | None = None) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs and return their results.
 

@@ -50,12 +50,16 @@ CSV_NULL = "\\N"
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, sep: str = ",", compression: str | None = None,
-              null_value: str = CSV_NULL) -> str:
+              null_value: str = CSV_NULL, rows_per_file: int = 1_000_000) -> str:
     """CSV with a header row; doubled quotes escape quotes; NULL is written as ``null_value``; leading and
-    trailing spaces are kept (the writer trims them unless told not to)."""
+    trailing spaces are kept (the writer trims them unless told not to).
+
+    Values may hold line breaks, so a reader cannot start within a file; ``rows_per_file`` keeps files small.
+    """
     writer = (df.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
               .option("quoteAll", quote_all).option("nullValue", null_value).option("emptyValue", '""')
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("maxRecordsPerFile", rows_per_file))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -109,10 +113,11 @@ def write_colocated(df: DataFrame, table: str, path: str, buckets: int, dist_key
     """Bucket and sort a table on its distribution key.
 
     Two tables bucketed on their join key with the same bucket count join without an exchange on either side;
-    the sort lets the join skip its sort step.
+    the sort lets the join skip its sort step. Rows are first dealt out by the same hash, so that each bucket is
+    written by one task into one file.
     """
     df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = df.write.mode("overwrite").option("path", path).bucketBy(buckets, *dist_key)
+    writer = df.repartition(buckets, *dist_key).write.mode("overwrite").option("path", path).bucketBy(buckets, *dist_key)
     if sort_key:
         writer = writer.sortBy(*sort_key)
     writer.saveAsTable(table)

@@ -5,9 +5,9 @@ The stream keeps its progress in a checkpoint folder; each micro-batch is merged
 * users upsert (names from the first play, level from the last, by (ts, sessionId, itemInSession)), so late rows
   land where their time says, not where they arrive;
 * time inserts start times it has not seen;
-* facts are keyed by the md5 of (sessionId, itemInSession, ts); a batch's facts go to their own folder named
-  after the batch id, overwritten if the batch is replayed after a failure, and exclude keys already stored by
-  other batches, so repeated and replayed rows collapse and a restart neither loses nor doubles facts.
+* facts are keyed by the md5 of (sessionId, itemInSession, ts). A batch writes its facts to a folder named after
+  it, overwritten if the batch is replayed after a failure. Readers see the smallest row of each key over all
+  folders, so repeated plays collapse to the same fact however the log was cut into batches.
 
 Songs, artists and the play-to-song lookup come from the static catalog, loaded once before the stream starts.
 """
@@ -44,19 +44,16 @@ class StarRefresh:
         self.out = out.rstrip("/")
         self.star = UpsertStar(spark, f"{self.out}/star")
         self.facts_root = f"{self.out}/facts"
-        if self.star.table("song_lookup") is None:
+        if any(self.star.table(name) is None for name in ("songs", "artists", "song_lookup")):
             self.star.load_catalog_batch(catalog)
 
-    def _stored_facts(self, exclude_batch: int | None = None) -> DataFrame | None:
+    def _stored_facts(self) -> DataFrame | None:
         try:
-            stored = self.spark.read.parquet(self.facts_root)
+            return self.spark.read.parquet(self.facts_root)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        if exclude_batch is not None:
-            stored = stored.filter(F.col("batch_id") != exclude_batch)
-        return stored
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Kept for the batch: every merge below reads it, and re-reading means parsing the JSON text again.
@@ -70,41 +67,40 @@ class StarRefresh:
         self.star.merge_time(play_rows)
         self.star.merge_users(play_rows)
         facts = songplays_lookup(play_rows, self.star.table("song_lookup")).withColumn("songplay_id", play_key())
-        one_per_key = facts.groupBy("songplay_id").agg(F.min(F.struct(*FACT_COLS)).alias("_f")).select(
-            "songplay_id", *[F.col("_f")[c].alias(c) for c in FACT_COLS])
-        stored = self._stored_facts(exclude_batch=batch_id)
-        if stored is not None:
-            # A repeated play has the same ts, so only stored facts in the batch's time range can hold its key;
-            # the range filter lets Parquet statistics skip the rest of the fact table.
-            lo, hi = play_rows.agg(F.min("ts"), F.max("ts")).collect()[0]
-            if lo is not None:
-                stored = stored.filter(F.col("start_time").between(F.timestamp_millis(F.lit(lo)),
-                                                                   F.timestamp_millis(F.lit(hi))))
-            one_per_key = one_per_key.join(stored.select("songplay_id"), "songplay_id", "left_anti")
-        one_per_key.write.mode("overwrite").parquet(f"{self.facts_root}/batch_id={batch_id}")
+        _smallest_per_key(facts).write.mode("overwrite").parquet(f"{self.facts_root}/batch_id={batch_id}")
 
     def facts(self) -> DataFrame:
         stored = self._stored_facts()
         if stored is None:  # no batch processed yet: the empty fact, typed
             return self.spark.createDataFrame([], STREAM_FACT_DDL)
-        return stored.select(*STREAM_FACT_COLS)
+        return _smallest_per_key(stored)
+
+
+def _smallest_per_key(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("songplay_id").agg(F.min(F.struct(*FACT_COLS)).alias("_f")).select(
+        "songplay_id", *[F.col("_f")[c].alias(c) for c in FACT_COLS])
 
 
 def start_refresh(spark: SparkSession, log_dir: str, catalog: DataFrame, out: str, checkpoint: str,
-                  max_files_per_trigger: int = 1, available_now: bool = True) -> tuple[StreamingQuery, StarRefresh]:
-    """Start the stream over JSON log files arriving in ``log_dir`` (fixed schema, no inference)."""
+                  max_bytes_per_trigger: int | None = None, available_now: bool = True) -> tuple[StreamingQuery, StarRefresh]:
+    """Start the stream over JSON log files arriving in ``log_dir`` (fixed schema, no inference).
+
+    A batch takes all files that have arrived, or about ``max_bytes_per_trigger`` of them.
+    """
     refresh = StarRefresh(spark, catalog, out)
-    events = (spark.readStream.schema(EVENT_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .json(log_dir))
+    reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    events = reader.json(log_dir)
     writer = events.writeStream.foreachBatch(refresh.merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), refresh
 
 
 def refresh_star(spark: SparkSession, log_dir: str, catalog: DataFrame, out: str, checkpoint: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Process every log file available now (resuming from the checkpoint) and return the fact table."""
-    query, refresh = start_refresh(spark, log_dir, catalog, out, checkpoint, max_files_per_trigger)
+    query, refresh = start_refresh(spark, log_dir, catalog, out, checkpoint, max_bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -28,7 +28,7 @@ def norm(v):
             return "nan"
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return ("decimal", v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,10 +37,6 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return float(v)
     return v
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cadence.operators.quality import DataQualityError
 from cadence.plans import clickstream, music, query_tables, records, trips
 from cadence.sinks.tables import write_csv
-from cadence.sources.archives import read_zipped_json
-from cadence.sources.files import encode_brace_array, read_csv_with_arrays
+from cadence.sources.archives import faulty_records, read_zipped_json
+from cadence.sources.files import encode_brace_array, read_csv_with_arrays, read_gzip_parts
 from cadence.streaming.refresh import refresh_star
 from cadence.tables import PRODUCT_REVIEWS_SCHEMA, SONG_CATALOG_SCHEMA, read_table
 from tests.conftest import data_dir
@@ -137,28 +137,54 @@ def test_upsert_merge_does_not_depend_on_batches(spark):
     assert two.time_table().count() == two.time_table().select("start_time").distinct().count()
 
 
-def test_stream_refresh_restart_neither_loses_nor_doubles(spark):
-    root = data_dir("sf0.001")
+def test_stream_gives_the_same_star_for_any_batches_and_restarts(spark):
+    root = data_dir("odd")
     log = read_table(spark, root, "event_log").withColumn("_arrival", F.monotonically_increasing_id())
     catalog = read_table(spark, root, "song_catalog")
     work = tempfile.mkdtemp(prefix="stream-")
-    staged = f"{work}/staged"
+    staged, incoming = f"{work}/staged", f"{work}/incoming"
     (log.repartitionByRange(4, "_arrival").sortWithinPartitions("_arrival").drop("_arrival")
      .write.json(staged))
     parts = sorted(p for p in os.listdir(staged) if p.startswith("part-"))
-    incoming = f"{work}/incoming"
     os.makedirs(incoming)
-    for p in parts[:2]:
-        os.link(f"{staged}/{p}", f"{incoming}/{p}")
-    refresh_star(spark, incoming, catalog, f"{work}/star", f"{work}/ckpt")  # stop after half the files
-    for p in parts[2:]:
-        os.link(f"{staged}/{p}", f"{incoming}/{p}")
-    resumed = refresh_star(spark, incoming, catalog, f"{work}/star", f"{work}/ckpt")
-    whole = refresh_star(spark, staged, catalog, f"{work}/star2", f"{work}/ckpt2", max_files_per_trigger=10)
-    assert rows(resumed) == rows(whole)
-    plays = read_table(spark, root, "event_log").filter("page = 'NextSong'")
-    assert resumed.count() == plays.select("sessionId", "itemInSession", "ts").distinct().count()
-    assert resumed.select("songplay_id").distinct().count() == resumed.count()
+    for half in (parts[:2], parts[2:]):  # the stream stops after half the files, and goes on with one file a batch
+        for p in half:
+            os.link(f"{staged}/{p}", f"{incoming}/{p}")
+        cut = refresh_star(spark, incoming, catalog, f"{work}/star", f"{work}/ckpt", max_bytes_per_trigger=1)
+    whole = refresh_star(spark, staged, catalog, f"{work}/star2", f"{work}/ckpt2")
+    assert len(os.listdir(f"{work}/star/facts")) == 4 and len(os.listdir(f"{work}/star2/facts")) == 1
+    assert rows(cut) == rows(whole)
+    plays = log.filter("page = 'NextSong'")
+    assert cut.count() == plays.select("sessionId", "itemInSession", "ts").distinct().count()
+    one, many = (music.UpsertStar(spark, f"{work}/{name}/star") for name in ("star2", "star"))
+    for table in ("users", "songs", "artists"):
+        assert rows(one.table(table)) == rows(many.table(table).select(*one.table(table).columns))
+    assert rows(one.time_table()) == rows(many.time_table())
+
+
+def test_warehouse_load_run_twice_appends_with_dense_ids(spark):
+    log, catalog = (read_table(spark, data_dir("sf0.001"), t) for t in ("event_log", "song_catalog"))
+    out = tempfile.mkdtemp(prefix="warehouse-")
+    first = music.warehouse_pipeline(spark, log, catalog, "cadence_twice", out).count()
+    fact = music.warehouse_pipeline(spark, log.limit(0), catalog.limit(0), "cadence_twice", out, reset=False)
+    assert sorted(r.songplay_id for r in fact.collect()) == list(range(1, 2 * first + 1))
+
+
+def test_line_breaks_inside_values_survive(spark):
+    # Made-up trips and songs for the test, with line breaks and separators inside the text.
+    names = ["a\nb", "a\r\nb", "\n", 'q"\n"q', "x\u2028y\u0085z", "plain"]
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    for compression in (None, "gzip"):
+        out = tempfile.mkdtemp(prefix="breaks-")
+        write_csv(df, out, compression=compression)
+        assert rows(read_gzip_parts(spark, out, "id int, name string", null_value="\\N")) == rows(df)
+    out = tempfile.mkdtemp(prefix="zip-")
+    text = json.dumps({"id": 0, "name": names[4]}, ensure_ascii=False) + "\n" + json.dumps({"id": 1, "name": "a\nb"}, indent=2)
+    with zipfile.ZipFile(f"{out}/songs.zip", "w") as archive:
+        archive.writestr("songs.json", text + '\n{"id": 2, "na\n{"id": 3, "name": "last"}')
+    schema = df.schema
+    assert rows(read_zipped_json(spark, out, schema)) == rows(spark.createDataFrame([(0, names[4]), (1, "a\nb"), (3, "last")], schema))
+    assert [r.record for r in faulty_records(spark, out, schema).collect()] == ['{"id": 2, "na\n']
 
 
 def test_event_staging_cleans_text(spark):

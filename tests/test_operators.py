@@ -90,22 +90,22 @@ def test_top_k_and_ties(spark):
     assert sorted(tuple(r) for r in top_with_ties(plays, "artist", "plays").collect()) == [("x", 2), ("y", 2)]
 
 
-def test_cube_grouping_sets_union_agree_with_printed_totals(spark):
-    # Revenue per (month, country) for months 1-5 of two countries; totals below are the printed sub-totals.
-    aus = [2364.19, 4895.10, 12060.33, 14136.07, 271.08]
-    can = [2460.24, 4736.78, 11826.23, 14423.39, 243.10]
-    rows = [(m + 1, "Australia", Decimal(str(v))) for m, v in enumerate(aus)] + \
-           [(m + 1, "Canada", Decimal(str(v))) for m, v in enumerate(can)]
-    df = spark.createDataFrame(rows, "month int, country string, amount decimal(18,2)")
-    c = {(r.month, r.country): float(r.revenue) for r in cube(df, ["month", "country"], "amount").collect()}
-    assert len(c) == 18
-    assert c[(None, None)] == 67416.51 and c[(None, "Australia")] == 33726.77 and c[(None, "Canada")] == 33689.74
-    assert [c[(m, None)] for m in range(1, 6)] == [4824.43, 9631.88, 23886.56, 28559.46, 514.18]
+def test_cube_grouping_sets_and_union_agree(spark):
+    # Made-up amounts for the test; the expected totals are added up here.
+    amounts = {(m, c): Decimal(100 * m + k) / 8 for m in range(1, 6) for k, c in enumerate(("Norway", "Peru"))}
+    df = spark.createDataFrame([(m, c, v.quantize(Decimal("0.01"))) for (m, c), v in amounts.items()],
+                               "month int, country string, amount decimal(18,2)")
+    expected = {}
+    for r in df.collect():
+        for key in ((r.month, r.country), (r.month, None), (None, r.country), (None, None)):
+            expected[key] = expected.get(key, 0) + r.amount
+    c = {(r.month, r.country): r.revenue for r in cube(df, ["month", "country"], "amount").collect()}
+    assert c == expected
     levels = {(): "total", ("month",): "month", ("country",): "country", ("month", "country"): "month_country"}
     g = grouping_sets(df, ["month", "country"], list(levels), "amount", level_names=levels).collect()
-    assert {(r.month, r.country): float(r.revenue) for r in g} == c
+    assert {(r.month, r.country): r.revenue for r in g} == c
     u = union_levels(df, list(levels), "amount").collect()
-    assert {(r.month, r.country): float(r.revenue) for r in u} == c
+    assert {(r.month, r.country): r.revenue for r in u} == c
     empty = df.limit(0)
     assert cube(empty, ["month", "country"], "amount").count() == 0
     assert union_levels(empty, list(levels), "amount").count() == 0

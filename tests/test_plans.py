@@ -1,5 +1,5 @@
 """Physical-plan checks: filters reach the Parquet scan, only needed columns are read, the co-located join has no
-exchange, per-user windows are split by day, and no Python evaluation sits in native queries."""
+exchange, per-user windows are split by hour, and no Python evaluation sits in native queries."""
 
 from __future__ import annotations
 
@@ -25,6 +25,14 @@ def test_month_slice_is_pushed_into_the_scan(spark):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(start_time" in plan and "LessThan(start_time" in plan
 
 
+def test_backfilled_months_are_pushed_into_the_scan(spark):
+    from cadence.tables import read_table
+
+    months = trips.months_between((2026, 11), (2026, 12))
+    plan = formatted_plan(read_table(spark, data_dir("sf0.001"), "bike_trips", where=months))
+    assert "GreaterThanOrEqual(start_time,2026-11-01" in plan and "LessThan(start_time,2027-01-01" in plan
+
+
 def test_review_search_prunes_columns_and_pushes_dates(spark):
     plan = formatted_plan(reviews.reviews_search(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(review_date" in plan
@@ -45,7 +53,7 @@ def test_colocated_tables_join_without_exchange(spark):
     assert "hashpartitioning(l_orderkey" not in plan and "hashpartitioning(o_orderkey" not in plan
 
 
-def test_user_windows_are_split_by_day(spark):
+def test_user_windows_are_split_by_hour(spark):
     plan = formatted_plan(clickstream.downgrade_phase(spark, data_dir("sf0.001")))
     assert "windowspecdefinition(userId" in plan and "_w_bucket" in plan
 
@@ -80,6 +88,21 @@ def test_line_items_are_shuffled_once_for_the_customer_joins(spark):
                 break
 
 
+def test_the_cube_shuffles_line_items_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            rental.revenue_cube(spark, data_dir("sf0.001")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = [line.strip(" :+-") for line in buf.getvalue().splitlines()]
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet [l_orderkey" in line)
+    above = lines[max(i for i in range(scan) if "SortMergeJoin" in lines[i]):scan]
+    assert sum("Exchange hashpartitioning(l_orderkey" in line for line in above) == 1
+    assert not any("Aggregate" in line for line in above)
+
+
 def test_monthly_slice_of_a_partitioned_table_prunes_folders(spark):
     import tempfile
 

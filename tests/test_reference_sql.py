@@ -34,6 +34,7 @@ CASES = [
     (clickstream.home_periods, clickstream.HOME_PERIODS_SQL),
     (clickstream.avg_plays_between_home, clickstream.AVG_PLAYS_BETWEEN_HOME_SQL),
     (clickstream.user_event_history, clickstream.USER_EVENT_HISTORY_SQL),
+    (clickstream.weekly_listener_retention, clickstream.WEEKLY_LISTENER_RETENTION_SQL),
     (clickstream.listener_sessions, clickstream.LISTENER_SESSIONS_SQL),
     (clickstream.level_change_events, clickstream.LEVEL_CHANGE_EVENTS_SQL),
     (music.song_match_diagnostics, music.SONG_MATCH_DIAGNOSTICS_SQL),

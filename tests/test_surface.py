@@ -91,23 +91,23 @@ def test_map_parser_equals_native_parser(spark):
 
 
 def test_star_join_on_the_small_star(spark):
-    fact = spark.createDataFrame([(1, 1, 20.50), (2, 1, 35.21)], "customer_id int, store_id int, spent double")
-    customer = spark.createDataFrame([(1, "Amanda", True), (2, "Toby", False)],
+    # Made-up rows for the test.
+    fact = spark.createDataFrame([(11, 5, 7.25), (12, 5, 90.5)], "customer_id int, store_id int, spent double")
+    customer = spark.createDataFrame([(11, "Ilse", True), (12, "Ravi", False)],
                                      "customer_id int, name string, rewards boolean")
-    store = spark.createDataFrame([(1, "CA"), (2, "WA")], "store_id int, state string")
-    items = spark.createDataFrame([(1, 1, "Rubber Soul"), (2, 3, "Let it Be")],
+    store = spark.createDataFrame([(5, "north"), (6, "south")], "store_id int, state string")
+    items = spark.createDataFrame([(11, 8, "lamp"), (12, 9, "kettle")],
                                   "customer_id int, item_number int, item_name string")
     out = star_join(fact, {"customer": (customer, "customer_id"), "store": (store, "store_id"),
                            "items": (items, "customer_id")},
-                    ["name", "store_id", "state", "item_name", "rewards"], where=F.col("spent") > 30,
-                    small=["store"]).collect()
-    assert [tuple(r) for r in out] == [("Toby", 1, "CA", "Let it Be", False)]
-    assert sum_by(fact, "spent", where=F.col("customer_id") == 2).collect()[0][0] == 35.21
+                    ["name", "store_id", "state", "item_name", "rewards"], where=F.col("spent") > 30).collect()
+    assert [tuple(r) for r in out] == [("Ravi", 5, "north", "kettle", False)]
+    assert sum_by(fact, "spent", where=F.col("customer_id") == 12).collect()[0][0] == 90.5
     chained = join_chain(fact, [(customer, "customer_id", "inner"), (store, "store_id", "left")])
     assert chained.count() == 2
     assert [tuple(r) for r in project(store, {"st": "state", "id2": F.col("store_id") * 2}).orderBy("id2").collect()] \
-        == [("CA", 2), ("WA", 4)]
-    assert key_lookup(store, order=["store_id"], state="WA").collect()[0].store_id == 2
+        == [("north", 10), ("south", 12)]
+    assert key_lookup(store, order=["store_id"], state="south").collect()[0].store_id == 6
     assert run_sql(spark, "SELECT count(*) AS n FROM s", s=store).collect()[0].n == 2
 
 
@@ -119,34 +119,33 @@ def test_anti_join_equals_set_difference(spark):
 
 
 def test_normal_forms_round_trip(spark):
-    # The record-store purchases: three transactions, five albums, two cashiers.
+    # Made-up purchases for the test: four transactions, seven albums, three cashiers.
     orders = spark.createDataFrame(
-        [(1, "Amanda", "Sam", 2000, ["Rubber Soul", "Let it Be"]), (2, "Toby", "Sam", 2000, ["My Generation"]),
-         (3, "Max", "Bob", 2018, ["Meet the Beatles", "Help!"])],
+        [(70, "Ilse", "Noor", 2021, ["Tin Roofs", "Low Tide", "Low Tide"]), (71, "Ravi", "Emeka", 2022, ["Paper Moths"]),
+         (72, "Ilse", "Noor", 2022, ["Salt Maps", "Tin Roofs"]), (73, "Odd", "Vera", 2023, ["Quiet Engines"])],
         "transaction_id int, customer_name string, cashier_name string, year int, albums array<string>")
     first = to_1nf(orders, "albums", ["transaction_id", "customer_name", "cashier_name", "year"], "position",
                    "album_name")
-    assert first.count() == 5
+    assert first.count() == 7
     transactions, items = to_2nf(first, ["transaction_id", "customer_name", "cashier_name", "year"],
                                  ["transaction_id", "position", "album_name"])
-    assert (transactions.count(), items.count()) == (3, 5)
+    assert (transactions.count(), items.count()) == (4, 7)
     cashiers, third = to_3nf(transactions, "cashier_name", "cashier_id")
-    assert cashiers.count() == 2
+    assert cashiers.count() == 3
     back = rejoin(third, [(cashiers, "cashier_id"), (items, "transaction_id")]).select(*first.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, first.collect()))
     totals = {r.cashier_name: r.total for r in sum_by(
-        spark.createDataFrame([(1, "Sam", 40), (2, "Sam", 19), (3, "Bob", 45)],
+        spark.createDataFrame([(70, "Noor", 12), (72, "Noor", 30), (71, "Emeka", 8)],
                               "transaction_id int, cashier_name string, amount int"),
         "amount", ["cashier_name"]).collect()}
-    assert totals == {"Sam": 59, "Bob": 45}
+    assert totals == {"Noor": 42, "Emeka": 8}
 
 
 def test_count_lines_is_map_and_reduce(spark):
-    titles = ["Despacito", "Nice for what", "No tears left to cry", "Despacito", "Havana", "In my feelings",
-              "Nice for what", "despacito", "All the stars"]
+    titles = ["Low Tide", "Paper Moths", "low tide", "LOW TIDE", "Salt Maps", "paper moths"]
     lines = spark.createDataFrame([(t.lower(),) for t in titles], "value string")
     counts = {r.value: r["count"] for r in count_lines(lines).collect()}
-    assert counts["despacito"] == 3 and counts["nice for what"] == 2 and len(counts) == 6
+    assert counts == {"low tide": 3, "paper moths": 2, "salt maps": 1}
 
 
 def test_sorting_previews_counts_and_checks(spark):
@@ -185,17 +184,18 @@ def test_sorting_previews_counts_and_checks(spark):
 def test_clustered_and_colocated_tables_answer_key_lookups(spark):
     from cadence.sinks.tables import write_colocated, write_query_table
 
-    # The album library writes: five albums over three years.
+    # Made-up albums for the test.
     albums = spark.createDataFrame(
-        [(1965, "The Beatles", "Rubber Soul", "Oxford"), (1970, "The Carpenters", "Close To You", "San Diego"),
-         (1965, "The Who", "My Generation", "London"), (1966, "The Monkees", "The Monkees", "Los Angeles"),
-         (1970, "The Beatles", "Let it Be", "Liverpool")], "year int, artist_name string, album_name string, city string")
+        [(2011, "Harbour Lights", "Low Tide", "Bergen"), (2014, "Moth Club", "Paper Moths", "Graz"),
+         (2011, "Anvil Choir", "Tin Roofs", "Leeds"), (2012, "Moth Club", "Salt Maps", "Graz"),
+         (2014, "Anvil Choir", "Quiet Engines", "Leeds")], "year int, artist_name string, album_name string, city string")
     out = tempfile.mkdtemp(prefix="keyed-")
     write_query_table(albums, f"{out}/by_year", ["year"], ["artist_name"], partitions=3)
-    found = key_lookup(spark.read.parquet(f"{out}/by_year"), order=["artist_name"], year=1970).collect()
-    assert [r.artist_name for r in found] == ["The Beatles", "The Carpenters"]
+    found = key_lookup(spark.read.parquet(f"{out}/by_year"), order=["artist_name"], year=2014).collect()
+    assert [r.artist_name for r in found] == ["Anvil Choir", "Moth Club"]
     write_colocated(albums, "cadence_test_albums", f"{out}/bucketed", 4, ["year"], ["artist_name"])
-    assert spark.table("cadence_test_albums").filter("year = 1965").count() == 2
+    assert spark.table("cadence_test_albums").filter("year = 2011").count() == 2
+    assert len([f for f in os.listdir(f"{out}/bucketed") if f.startswith("part-")]) <= 4  # one file for each bucket
 
 
 def test_period_template_reads_one_folder(spark):
