@@ -214,5 +214,5 @@ def test_command_line_runs_a_query(spark):
     queries = available_queries()
     assert "weblog.top_hosts" in queries and "music.lake_star_build" in queries
     out = tempfile.mkdtemp(prefix="cli-") + "/result"
-    assert main(["weblog.top_hosts", data_dir("sf0.001"), out]) == 0
+    assert main(["weblog.top_hosts", data_dir("sf0.001"), out, "--input-gb", "0.1"]) == 0
     assert spark.read.parquet(out).count() == 10
