@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from cadence.functions.time import date_parts, epoch_to_timestamp, hash_key, seconds_text
 from cadence.functions.text import to_number
 from cadence.operators.cleaning import dedupe_rows, plays
+from cadence.operators.components import connected_components
 from cadence.operators.keys import assign_surrogate_keys
 from cadence.operators.quality import check_has_rows, check_primary_key, raise_on_failure
 from cadence.session import ensure_utc, run_concurrently, scratch_path
@@ -321,6 +322,22 @@ def top_artists_by_hour_level(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------- dimensions as queries
 
+def catalog_song_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of song ids that plays cannot tell apart, each named by its smallest id, with the group's size.
+
+    Ids are linked if they share a title and artist name on any of their rows, and links carry over. Each id is only
+    linked to the smallest one of its title and artist, so a name with many ids gives no more links than it has rows.
+    """
+    catalog = load_catalog(spark, root).select("song_id", "title", "artist_name").distinct()
+    smallest = catalog.dropna().groupBy("title", "artist_name").agg(F.min("song_id").alias("b"))
+    links = catalog.join(smallest, ["title", "artist_name"]).select(F.col("song_id").alias("a"), "b")
+    groups = connected_components(links).withColumnsRenamed({"node": "song_id", "component": "group_id"})
+    grouped = catalog.select("song_id").distinct().join(groups, "song_id", "left").withColumn(
+        "group_id", F.coalesce("group_id", "song_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").select("song_id", "group_id", "group_size")
+
+
 def dim_time_plays(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension over distinct play times in milliseconds, weekday counted from Monday as 0."""
     return dim_time(load_log(spark, root), "upsert")

@@ -137,6 +137,21 @@ def test_upsert_merge_does_not_depend_on_batches(spark):
     assert two.time_table().count() == two.time_table().select("start_time").distinct().count()
 
 
+def test_song_groups_follow_chains_of_shared_names(spark):
+    root = data_dir("odd")
+    catalog = read_table(spark, root, "song_catalog").select("song_id", "title", "artist_name").collect()
+    group, names = {r.song_id: {r.song_id} for r in catalog}, {}
+    for r in catalog:
+        if r.title is not None and r.artist_name is not None:
+            first = names.setdefault((r.title, r.artist_name), r.song_id)
+            if group[first] is not group[r.song_id]:
+                group[first] |= group[r.song_id]
+                for member in group[r.song_id]:
+                    group[member] = group[first]
+    got = {r.song_id: (r.group_id, r.group_size) for r in music.catalog_song_groups(spark, root).collect()}
+    assert got == {song: (min(members), len(members)) for song, members in group.items()}
+
+
 def test_stream_gives_the_same_star_for_any_batches_and_restarts(spark):
     root = data_dir("odd")
     log = read_table(spark, root, "event_log").withColumn("_arrival", F.monotonically_increasing_id())
