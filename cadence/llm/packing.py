@@ -7,45 +7,59 @@ buckets that a trainer draws its batches from.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cadence.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHE_BYTES = 16 << 20
+CACHE_BYTES = 2 << 20
+ROWS_AT_ONCE = 64
+ENDINGS = b".,;:!?*#$%&"
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts, as little-endian 32-bit numbers, by a tokenizer whose tokens never hold white space.
 
-    Each distinct word is tokenized once and then looked up. The table of words is emptied when it holds
-    ``CACHE_BYTES`` of them, which bounds its memory and changes no result.
+    Each distinct word is tokenized when it first appears and then looked up. The table of words is emptied when it
+    holds ``CACHE_BYTES`` of them, which bounds its memory and changes no result. The tokenizer lower-cases words and
+    parts letters from punctuation, so plain words share the entry of their lower-case letters, and these go
+    straight to the tokenizer's model.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
         self.held = 0
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if self.held > CACHE_BYTES:
-                self.known, self.held, new = {}, 0, list(set(words))
-            encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            for word, tokens in zip(new, encoded):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in tokens.ids)
-                self.held += len(word)
-        return b"".join([self.known[w] for w in words])
+        if self.held > CACHE_BYTES:
+            self.clear()
+            self.held = 0
+        return b"".join([self[word] for word in text.split()])
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(ENDINGS)
+        if stem.isalpha() and stem.islower() and stem == word:
+            ids = [token.id for token in self.model.tokenize(word.decode())]
+        elif word.isascii() and b"<|" not in word and stem[-1:].isalnum() and (lower := stem.lower()) != word:
+            self[word] = found = self[lower] + (self[word[len(stem):]] if stem != word else b"")
+            return found
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+        self.held += len(word)
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -60,38 +74,33 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return [longest] * (tokens // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def token_pieces(text: Column, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> Column:
-    """An array of ``(start, ids)``: the pieces of a text's tokens and its end id, ids as little-endian 32-bit numbers."""
-    @F.arrow_udf("array<struct<start: long, ids: binary>>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            ids = _encoder(vocabulary).encode(value.as_py() or b"") + end_id.to_bytes(4, "little")
-            row, start = [], 0
-            for length in piece_lengths(len(ids) // 4, longest):
-                row.append({"start": start, "ids": ids[4 * start:4 * (start + length)]})
-                start += length
-            rows.append(row)
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())])))
-    return pieces(text.cast("binary"))
-
-
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text",
                    longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """The pieces of all documents: id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
-    ``longest`` is a power of two. A piece's ``length`` names its bucket. Every sequence holds one piece, at offset
-    0, and needs no padding. A null or empty text has one piece with the end id alone. Repeated rows are packed as
-    often as they occur.
+    ``ids`` are little-endian 32-bit numbers and ``longest`` is a power of two. A piece's ``length`` names its
+    bucket. Every sequence holds one piece, at offset 0, and needs no padding. A null or empty text has one piece
+    with the end id alone. Repeated rows are packed as often as they occur.
     """
-    pieces = docs.select(F.col(id_col), token_pieces(F.col(text), vocabulary, longest, end_id).alias("pieces"))
-    last = F.element_at("pieces", -1)
-    total = last["start"] + F.octet_length(last["ids"]) / 4
-    return (
-        pieces.select(id_col, total.cast("long").alias("doc_tokens"), F.explode("pieces").alias("piece"))
-        .select(id_col, "piece.start", (F.octet_length("piece.ids") / 4).cast("long").alias("length"), "piece.ids", "doc_tokens")
-        .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
-    )
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                rows = []
+                for row, value in enumerate(part.column(1)):
+                    ids = _encoder(vocabulary).encode(value.as_py() or b"") + end_id.to_bytes(4, "little")
+                    start = 0
+                    for length in piece_lengths(len(ids) // 4, longest):
+                        rows.append((row, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
+                        start += length
+                row, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), *map(pa.array, columns)], names=schema.names)
+
+    id_type = docs.schema[id_col].dataType
+    schema = (StructType().add(id_col, id_type).add("start", "long").add("length", "long").add("ids", "binary")
+              .add("doc_tokens", "long"))
+    return docs.select(id_col, F.col(text).cast("binary")).mapInArrow(pack, schema).withColumns(
+        {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
 def write_buckets(pieces: DataFrame, path: str) -> None:
