@@ -58,8 +58,17 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     position = lambda k: k.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
     hashed = F.transform("_likely", lambda i: F.struct(F.get("_windows", i).alias("h"), i.alias("i")))
     covered = F.zip_with("_starts", _next("_starts"), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
-    return (
-        docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+    measures = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, "")),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))),
+        "n_repeat_words": F.aggregate(covered, F.lit(0), lambda a, b: a + b),
+    }
+    staged = (
+        docs.drop(*measures).withColumn("_text", F.coalesce(F.col(text), F.lit("")))
         .withColumn("_words", F.array_remove(F.split(F.regexp_replace("_text", WHITE_SPACE, " "), " "), ""))
         .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: line.rlike(NOT_WHITE_SPACE)))
         .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
@@ -72,17 +81,11 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_hashed", F.sort_array(hashed))
         .withColumn("_starts", F.sort_array(
             _with_equal_neighbour("_hashed", lambda s: s["h"], lambda s: s["i"])))
-        .withColumns({
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": (F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, ""))).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))).cast("long"),
-            "n_repeat_words": F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long"),
-        })
-        .drop("_text", "_words", "_lines", "_hashes", "_pairs", "_windows", "_packed", "_likely", "_hashed", "_starts")
     )
+    # As a generated row the measures are computed once. As plain columns, a later filter on them would be moved in
+    # front of all these steps, with every step written out wherever it is used.
+    row = F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
+    return staged.select(*(c for c in docs.columns if c not in measures), F.inline(F.array(row)))
 
 
 def passes(thresholds=THRESHOLDS) -> Column:
