@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.staging import settle
+from cadence.sinks.tables import settle
 
 DEPTH = 5
 EDGE = b"\xff"  # stands before and after a text; no UTF-8 text holds it
@@ -104,6 +104,30 @@ class ContextTree:
         for depth in range(DEPTH + 1):
             level = nodes.filter(pa.compute.equal(nodes["depth"], depth)).sort_by("key")
             self.levels.append(tuple(level[c].to_numpy() for c in ("key", "one", "own_weight")))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.likelihoods = np.empty(0, np.int64), np.empty(0)
+
+    def __getstate__(self):
+        return {"levels": self.levels}
+
+    def __setstate__(self, state):
+        self.levels = state["levels"]
+        self._forget()
+
+    def _looked_up(self, grams: np.ndarray) -> np.ndarray:
+        """Log probabilities of sorted, distinct grams; those of earlier texts are kept, up to ``HELD_GRAMS``."""
+        if len(self.known) > HELD_GRAMS:
+            self._forget()
+        place = np.searchsorted(self.known, grams)
+        new = np.ones(len(grams), dtype=bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != grams[inside]
+        likelihoods = self.log10_likelihood(grams[new])
+        self.known = np.insert(self.known, place[new], grams[new])
+        self.likelihoods = np.insert(self.likelihoods, place[new], likelihoods)
+        return self.likelihoods[np.searchsorted(self.known, grams)]
 
     def log10_likelihood(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each gram's last byte after the bytes before it."""
@@ -130,9 +154,9 @@ class ContextTree:
         result = np.zeros(len(texts))
         for codes, starts, numbers in _chunks(texts):
             grams, where = _distinct(codes)
-            order = np.argsort(grams)  # neighbours in the tree are looked up together
+            order = np.argsort(grams)
             likelihood = np.empty(len(grams))
-            likelihood[order] = self.log10_likelihood(grams[order])
+            likelihood[order] = self._looked_up(grams[order])
             np.add.at(result, numbers, np.add.reduceat(likelihood[where], starts))
         return result
 

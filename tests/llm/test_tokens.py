@@ -15,14 +15,14 @@ from tokenizers import Tokenizer
 
 from cadence.llm import packing, sentence_pieces
 from cadence.llm.packing import VOCABULARY, WordEncoder, pack_documents, piece_lengths
-from cadence.llm.sentence_pieces import MODEL, PieceTable, decode, encode
+from cadence.llm.sentence_pieces import MODEL, PieceTable, decode, encode_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RNG = random.Random(3)
 LONG = " ".join("".join(RNG.choice("abcdeé'1. ") for _ in range(9)) for _ in range(9000))
 TEXTS = [None, "", " ", "  a  b ", "a▁b ▁", "don't STOP\x0b\x1c\x85now é ́x", "<|endoftext|> a<|endoftext|>",
          "</s> <s> <0x41> <unk>", "\U0001f600\x00 ß ΑΣ", LONG, LONG, "x" * 5000]
-MIXED = st.text(st.sampled_from(" ▁\n\té́a1'<>|sΣ\U0001f600\x00\x1c 　"), max_size=40)
+MIXED = st.text(st.sampled_from(" ▁\n\té́a1'.,*H̱<>|sΣ\U0001f600\x00\x1c 　"), max_size=40)
 
 
 @settings(max_examples=400, deadline=None)
@@ -71,7 +71,7 @@ def test_piece_lengths():
 def test_documents_encode_and_decode_like_the_model(docs):
     path = os.path.join(FOLDER, MODEL)
     model = SentencePieceProcessor(model_file=path)
-    encoded = docs.select("doc_id", encode(F.col("text"), path).alias("ids"))
+    encoded = encode_documents(docs, path)
     rows = encoded.select("doc_id", "ids", decode(F.col("ids"), path).alias("decoded")).collect()
     expected = {i: model.encode(t or "") for i, t in enumerate(TEXTS)}
     assert {r.doc_id: r.ids for r in rows} == expected
@@ -81,4 +81,4 @@ def test_documents_encode_and_decode_like_the_model(docs):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, os.path.join(FOLDER, VOCABULARY)).collect() == []
-    assert none.select(encode(F.col("text"), os.path.join(FOLDER, MODEL))).collect() == []
+    assert encode_documents(none, os.path.join(FOLDER, MODEL)).collect() == []
