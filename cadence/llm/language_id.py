@@ -138,7 +138,8 @@ def language_shares(spark: SparkSession, text: Column, model: LanguageModel) ->
     def shares(texts: pa.Array) -> pa.Array:
         rows = [[{"lang": x, "share": s} for x, s in shared.value.shares(t.as_py())] for t in texts]
         return pa.array(rows, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
-    return shares(text)
+    # Called non-deterministic, the function is not repeated where a later filter uses its result.
+    return shares.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
