@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ DEPTH = 5
 EDGE = b"\xff"  # stands before and after a text; no UTF-8 text holds it
 CHUNK_BYTES = 4 << 20
 HELD_GRAMS = 2 << 20
-MAX_NODES = 2 << 20  # bounds the model that every task loads to 32 MiB
+MAX_NODES = 2 << 20  # bounds a tree held in memory to 32 MiB
+FREQUENT_GRAMS = 2 << 20  # at most so many grams are looked up within each task; the others are joined
+BUCKET_NODES = 1 << 14  # nodes of the longest contexts that are looked up at a time
 
 
 def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -161,15 +164,20 @@ class ContextTree:
         return result
 
 
-def fit_context_tree(texts: DataFrame, text: str = "text", max_nodes: int = MAX_NODES) -> ContextTree:
-    """Weigh a context tree by all texts of a corpus; a null text counts as empty.
+def _counted(texts: DataFrame, text: str) -> DataFrame:
+    return texts.select(F.col(text).cast("binary")).mapInArrow(_count_grams, "gram long, n long")
+
+
+def _shorter(key: Column) -> Column:
+    """The key of the same node after a context without its farthest byte."""
+    return F.shiftleft(F.shiftright(key, 16), 8).bitwiseOR(key.bitwiseAND(F.lit(255)))
+
+
+def _weighed_levels(grams: DataFrame) -> list[DataFrame]:
+    """The nodes of each depth, the shortest contexts first, with their counts and weights.
 
-    All counts and weights cover the whole corpus. If the tree has more than ``max_nodes`` nodes, the tasks that
-    score load only those seen most often (at least 2, 4, 8 ... times); rarer contexts are then predicted by the
-    shorter ones within them.
+    A gram may have the count zero: its nodes then exist, but have no part in the weights of others.
     """
-    grams = (texts.select(F.col(text).cast("binary")).mapInArrow(_count_grams, "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")))
     byte = F.col("gram").bitwiseAND(F.lit(255))
     steps = F.array(*(
         F.struct(F.shiftleft(F.shiftright("gram", 8), 8).bitwiseOR(F.lit(1 << k)).bitwiseOR(F.shiftright(byte, 8 - k)).alias("key"),
@@ -177,32 +185,120 @@ def fit_context_tree(texts: DataFrame, text: str = "text", max_nodes: int = MAX_
     level = grams.select("n", F.inline(steps)).groupBy("key").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
         F.sum(F.col("bit") * F.col("n")).alias("ones"), F.lit(None).cast("double").alias("deeper"))
-    nodes = None
+    levels = []
     for depth in range(DEPTH, -1, -1):
         own, deeper = F.col("own"), F.coalesce("deeper", "own")
         top = F.greatest(own, deeper)
-        level = settle(level.withColumn("own", _log_estimate()).select(
+        estimate = F.when(F.col("zeros") + F.col("ones") > 0, _log_estimate()).otherwise(0.0)
+        level = settle(level.withColumn("own", estimate).select(
             F.lit(depth).alias("depth"), "key", "zeros", "ones",
             (top + F.log(F.exp(own - top) / 2 + F.exp(deeper - top) / 2)).alias("mixed"),
             (1 / (1 + F.exp(F.least(deeper - own, F.lit(700.0))))).cast("float").alias("own_weight")), "context-tree")
-        nodes = level if nodes is None else nodes.unionByName(level)
-        shorter = F.shiftleft(F.shiftright("key", 16), 8).bitwiseOR(F.col("key").bitwiseAND(F.lit(255)))
-        level = level.groupBy(shorter.alias("key")).agg(
+        levels.insert(0, level)
+        level = level.groupBy(_shorter(F.col("key")).alias("key")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("deeper"))
+    return levels
+
+
+def fit_context_tree(texts: DataFrame, text: str = "text", max_nodes: int = MAX_NODES) -> ContextTree:
+    """Weigh a context tree by all texts of a corpus, to score texts in memory; a null text counts as empty.
+
+    All counts and weights cover the whole corpus. If the tree has more than ``max_nodes`` nodes, only those seen
+    most often (at least 2, 4, 8 ... times) are held; rarer contexts are then predicted by the shorter ones within
+    them. :func:`gram_scores` leaves none out.
+    """
+    levels = _weighed_levels(_counted(texts, text).groupBy("gram").agg(F.sum("n").alias("n")))
+    nodes = reduce(DataFrame.unionByName, levels)
     seen = F.col("zeros") + F.col("ones")
-    sizes = dict(nodes.groupBy(F.floor(F.log2(seen)).alias("power")).count().collect())
-    least = 0
-    while sum(n for power, n in sizes.items() if power >= least) > max_nodes:
-        least += 1
+    least = _least_power(nodes, seen, max_nodes)
     one = ((F.col("ones") + 0.5) / (seen + 1)).cast("float").alias("one")
     return ContextTree(nodes.filter(seen >= 1 << least).select("depth", "key", one, "own_weight").toArrow())
 
 
-def text_score(docs: DataFrame, tree: ContextTree, text: str = "text") -> Column:
-    """The log10 probability of a text column under the tree; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+def _least_power(rows: DataFrame, count: Column, most: int) -> int:
+    """The least power of two that at most ``most`` rows reach with their count."""
+    sizes = dict(rows.groupBy(F.floor(F.log2(count)).alias("power")).count().collect())
+    least = 0
+    while sum(n for power, n in sizes.items() if power >= least) > most:
+        least += 1
+    return least
+
+
+def _along_bits(nodes: pa.Table, grams: pa.Table) -> pa.Table:
+    """Log probability of each gram's last byte, from the mixed estimates at the nodes of its eight bits."""
+    nodes = nodes.sort_by("key")
+    keys, ones = nodes["key"].to_numpy(), nodes["one"].to_numpy()
+    gram = grams["gram"].to_numpy()
+    byte, score = gram & 255, np.zeros(len(gram))
+    for bit in range(8):
+        one = ones[np.searchsorted(keys, (gram >> 8 << 8) | (1 << bit) | (byte >> (8 - bit)))]
+        score += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
+    return pa.table({"gram": gram, "seen": grams["seen"], "score": score})
+
+
+def gram_scores(learn_from: DataFrame, others: DataFrame, text: str = "text") -> DataFrame:
+    """``(gram, seen, score)`` for every gram of both tables: how often it occurs, and its log10 probability.
 
-    @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores([t.as_py() or b"" for t in texts]))
-    return scores(F.col(text).cast("binary"))
+    The tree is weighed by ``learn_from`` alone. All its contexts count, however rare: each node's estimate is mixed
+    with those of the shorter contexts by joining one depth with the next. Where ``learn_from`` never had a
+    context, the longest one within it that it had decides.
+    """
+    grams = settle(
+        _counted(learn_from, text).withColumn("seen", F.col("n"))
+        .unionByName(_counted(others, text).select("gram", F.lit(0).cast("long").alias("n"), F.col("n").alias("seen")))
+        .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
+    levels = _weighed_levels(grams)
+    # "one" holds if no longer context is known; otherwise "part" does, and "rest" is left for the longer ones.
+    mixed = None
+    for level in levels:
+        if mixed is None:
+            level = level.withColumns({"_one": F.lit(0.5), "_part": F.lit(0.0), "_rest": F.lit(1.0)})
+        else:
+            level = level.withColumn("_key", _shorter(F.col("key"))).join(
+                mixed.select(*(F.col(c).alias("_" + c) for c in mixed.columns)), "_key")
+        count = F.col("zeros") + F.col("ones")
+        estimate, weight = (F.col("ones") + 0.5) / (count + 1), F.col("own_weight").cast("double")
+        mixed = level.select(
+            "key", F.when(count > 0, F.col("_part") + F.col("_rest") * estimate).otherwise(F.col("_one")).alias("one"),
+            (F.col("_part") + F.col("_rest") * weight * estimate).alias("part"), (F.col("_rest") * (1 - weight)).alias("rest"))
+    buckets = F.lit(levels[-1].count() // BUCKET_NODES + 1)
+    bucket = lambda code: F.pmod(F.xxhash64(F.shiftright(code, 8)), buckets).alias("bucket")
+    return settle(
+        mixed.select("key", "one").groupBy(bucket("key")).cogroup(grams.select("gram", "seen").groupBy(bucket("gram")))
+        .applyInArrow(_along_bits, "gram long, seen long, score double"), "gram-scores")
+
+
+def look_up_grams(scores: DataFrame, text: Column) -> Column:
+    """For a text column, the ``sum`` of its frequent grams' scores and a list of its ``others``; null counts as empty."""
+    least = _least_power(scores, F.col("seen"), FREQUENT_GRAMS)
+    frequent = scores.filter(F.col("seen") >= 1 << least).select("gram", "score").toArrow().sort_by("gram")
+    shared = scores.sparkSession.sparkContext.broadcast((frequent["gram"].to_numpy(), frequent["score"].to_numpy()))
+
+    @F.arrow_udf("struct<sum: double, others: array<long>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        known, score = shared.value
+        sums, others, owners = np.zeros(len(texts)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for codes, starts, numbers in _chunks(t.as_py() or b"" for t in texts):
+            grams, where = _distinct(codes)
+            place = np.searchsorted(known, grams)
+            found = place < len(known)
+            found[found] = known[place[found]] == grams[found]
+            likelihood = np.zeros(len(grams))
+            likelihood[found] = score[place[found]]
+            np.add.at(sums, numbers, np.add.reduceat(likelihood[where], starts))
+            missing = np.flatnonzero(~found[where])
+            others.append(codes[missing])
+            owners.append(numbers[np.searchsorted(starts, missing, "right") - 1])
+        ends = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(others)))
+        return pa.StructArray.from_arrays([pa.array(sums), lists], names=["sum", "others"])
+    return look_up(text.cast("binary"))
+
+
+def add_up_grams(docs: DataFrame, scores: DataFrame, grams: str = "grams") -> DataFrame:
+    """Replace the column made by :func:`look_up_grams` by ``score``, the log10 probability of each whole text."""
+    docs = settle(docs.withColumn("_row", F.monotonically_increasing_id()), "gram-look-ups")
+    joined = docs.select("_row", F.explode(F.col(grams)["others"]).alias("gram")).join(scores, "gram").groupBy("_row").agg(
+        F.sum("score").alias("_sum"))
+    return docs.join(joined, "_row", "left").withColumn(
+        "score", F.col(grams)["sum"] + F.coalesce("_sum", F.lit(0.0))).drop("_row", "_sum", grams)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.context_trees import fit_context_tree, text_score
+from cadence.llm.context_trees import add_up_grams, gram_scores, look_up_grams
 from cadence.sinks.tables import settle
 from cadence.tables import table_path
 
@@ -88,6 +88,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
     learn_from = docs.filter("not held_out")
-    scored = docs.withColumn("score", text_score(docs, fit_context_tree(learn_from)))
-    return word_scores(scored, learn_from).select(
+    scores = gram_scores(learn_from, docs.filter(F.coalesce("held_out", F.lit(True))))
+    looked_up = docs.withColumn("grams", look_up_grams(scores, F.col("text")))
+    return add_up_grams(word_scores(looked_up, learn_from), scores).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -98,6 +98,18 @@ def test_every_document_is_scored(spark, tmp_path):
     assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 1) and r.score < 0 for i, r in rows.items())
 
 
+@pytest.mark.parametrize("frequent", [1 << 21, 40, 0])
+def test_document_scores_leave_no_context_out(spark, tmp_path, monkeypatch, frequent):
+    monkeypatch.setattr(context_trees, "FREQUENT_GRAMS", frequent)
+    monkeypatch.setattr(context_trees, "BUCKET_NODES", 100)
+    texts = dict(enumerate(TEXTS)) | {None: "a row without an id"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = lambda i: i is None or zlib.crc32(str(i).encode()) % 5 == 1
+    slow = slow_tree([(t or "").encode() for i, t in texts.items() if not held_out(i)])
+    got = {r.doc_id: r.score for r in document_scores(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx({i: slow((t or "").encode()) for i, t in texts.items()}, rel=1e-4)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert word_scores(none, none).collect() == []
