@@ -65,72 +65,73 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
 def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of all texts; ``again`` marks those that already stand earlier within the same batch."""
     for batch in (b for b in batches if b.num_rows):
-        ids = batch.column(0).to_numpy()
-        parts = [stretches(t.as_py() or b"") for t in batch.column(1)]
-        docs = np.repeat(ids, [len(p[0]) for p in parts])
+        parts = [stretches(t.as_py() or b"") for t in batch.column(2)]
+        docs, rows = (np.repeat(batch.column(k).to_numpy(), [len(p[0]) for p in parts]) for k in (0, 1))
         starts, windows, anchors, contents = (np.concatenate(c).astype(np.int64) for c in zip(*parts))
-        order = np.lexsort((starts, docs, contents))
+        order = np.lexsort((starts, rows, docs, contents))
         same = (contents[order][1:] == contents[order][:-1]) & (anchors[order][1:] == anchors[order][:-1])
         again = np.zeros(len(docs), dtype=bool)
         again[order[1:]] = same
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(starts.astype(np.int32)), pa.array(windows.astype(np.int16)), pa.array(anchors),
-             pa.array(contents), pa.array(again)], names=["id", "start", "windows", "anchor", "content", "again"])
+            [pa.array(docs), pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(windows.astype(np.int16)),
+             pa.array(anchors), pa.array(contents), pa.array(again)],
+            names=["id", "row", "start", "windows", "anchor", "content", "again"])
 
 
 def _index_bucket(table: pa.Table) -> pa.Table:
     """Spans of one bucket's stretches whose windows also start earlier."""
-    table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+    table = table.sort_by([("id", "ascending"), ("row", "ascending"), ("start", "ascending")])
     texts = table["piece"].to_pylist()
     places = RunLengthIndex(texts).repeated(LENGTH)
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
-    row = np.searchsorted(begins, places, "right") - 1
-    first = table["start"].to_numpy()[row] + places - begins[row]
-    cut = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(first) != 1)])) if len(row) else row
-    ends = first[np.append(cut[1:], len(row)) - 1] + LENGTH if len(row) else first
-    return pa.table({"id": table["id"].to_numpy()[row[cut]], "start": first[cut].astype(np.int64), "end": ends.astype(np.int64)})
+    piece = np.searchsorted(begins, places, "right") - 1
+    first = table["start"].to_numpy()[piece] + places - begins[piece]
+    cut = np.flatnonzero(np.concatenate([[True], (np.diff(piece) != 0) | (np.diff(first) != 1)])) if len(piece) else piece
+    ends = first[np.append(cut[1:], len(piece)) - 1] + LENGTH if len(piece) else first
+    return pa.table({"row": table["row"].to_numpy()[piece[cut]], "start": first[cut].astype(np.int64), "end": ends.astype(np.int64)})
 
 
 def _crowded_spans(pieces: DataFrame) -> DataFrame:
     """The same spans by hashes of single windows, which are counted per task before they meet."""
     windows = F.transform(F.sequence(F.lit(0), F.octet_length("piece") - LENGTH), lambda i: F.struct(
         (F.col("start") + i).cast("long").alias("start"), F.sha1(F.substring("piece", i + 1, F.lit(LENGTH))).alias("window")))
-    listed = pieces.select("id", F.inline(windows))
-    first = listed.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    return listed.join(first, "window").filter(F.struct("id", "start") > F.col("first")).select(
-        "id", "start", (F.col("start") + LENGTH).alias("end"))
+    listed = pieces.select("id", "row", F.inline(windows))
+    first = listed.groupBy("window").agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return listed.join(first, "window").filter(F.struct("id", "row", "start") > F.col("first")).select(
+        "row", "start", (F.col("start") + LENGTH).alias("end"))
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(id, start, end)``: spans of bytes covered by windows of 100 bytes that also start earlier.
+def repeated_spans(docs: DataFrame, row: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(row, start, end)``: spans of bytes covered by windows of 100 bytes that also start earlier.
 
-    Earlier means in a document with a smaller id, or before in the same one. The spans may overlap. Ids are unique
-    integers; rows without one are left out.
+    Earlier means in a document with a smaller id, or before in the same one. Ids are integers, and several rows may
+    have the same one: ``row`` names a column with a stored number that differs for each row, and of rows with
+    equal ids the one with the smaller number comes first. The spans may overlap. Rows without an id are left out.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).dropna(subset=["id"])
-    listed = docs.mapInArrow(_list_stretches, "id long, start int, windows short, anchor long, content long, again boolean")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(row).alias("row"), F.col(text).cast("binary").alias("text")).dropna(subset=["id"])
+    listed = docs.mapInArrow(_list_stretches, "id long, row long, start int, windows short, anchor long, content long, again boolean")
     # Stretches already known to repeat need no partner and are dealt out evenly.
-    listed = listed.withColumn("anchor", F.when(F.col("again"), F.xxhash64("id", "start")).otherwise(F.col("anchor")))
+    listed = listed.withColumn("anchor", F.when(F.col("again"), F.xxhash64("row", "start")).otherwise(F.col("anchor")))
     around = Window.partitionBy("anchor")
-    in_order = around.orderBy("content", "id", "start")
+    in_order = around.orderBy("content", "id", "row", "start")
     shared = settle(
         listed.withColumns({
             "again": F.col("again") | F.coalesce(F.lag("content").over(in_order) == F.col("content"), F.lit(False)),
             "varied": F.min("content").over(around) != F.max("content").over(around)})
-        .filter("again or varied").select("id", "start", "windows", "anchor", "again"), "shared-stretches")
+        .filter("again or varied").select("row", "start", "windows", "anchor", "again"), "shared-stretches")
     whole = shared.filter("again").select(
-        "id", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") + LENGTH - 1).cast("long").alias("end"))
+        "row", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") + LENGTH - 1).cast("long").alias("end"))
 
     varied = shared.filter("not again")
-    cut = varied.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("cuts"))
-    pieces = settle(docs.join(cut, "id").select("id", F.inline(F.transform("cuts", lambda c: F.struct(
+    cut = varied.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("cuts"))
+    pieces = settle(docs.join(cut, "row").select("id", "row", F.inline(F.transform("cuts", lambda c: F.struct(
         c["anchor"].alias("anchor"), c["start"].alias("start"),
         F.substring("text", c["start"] + 1, c["windows"] + LENGTH - 1).alias("piece"))))), "stretch-texts")
     crowded = settle(pieces.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded-anchors")
     size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(size // BUCKET_BYTES + 1))
     indexed = pieces.join(crowded, "anchor", "left_anti").groupBy(bucket.alias("bucket")).applyInArrow(
-        _index_bucket, "id long, start long, end long")
+        _index_bucket, "row long, start long, end long")
     return whole.unionByName(indexed).unionByName(_crowded_spans(pieces.join(crowded, "anchor", "left_semi")))
 
 
@@ -160,11 +161,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
 
     A byte goes if any window of 100 bytes over it also starts earlier in the collection; what a text loses does not
     change what others are compared with. Null texts count as empty. A document without an id keeps its whole text.
+    If a row stands several times, one copy keeps its text.
     """
-    spans = repeated_spans(docs, id_col, text).groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = docs.drop("kept", "removed").join(spans, F.col(id_col).cast("long") == F.col("_id"), "left")
+    docs = settle(docs.drop("kept", "removed").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    spans = repeated_spans(docs, "_row", id_col, text).groupBy(F.col("row").alias("_row")).agg(
+        F.collect_list(F.struct("start", "end")).alias("_spans"))
+    joined = docs.join(spans, "_row", "left")
     return joined.withColumn("_cut", _without(F.coalesce(F.col(text).cast("binary"), F.lit(b"")), F.col("_spans"))).withColumns(
-        {"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_id", "_spans", "_cut")
+        {"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_row", "_spans", "_cut")
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

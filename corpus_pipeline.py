@@ -28,10 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows that repeat its id stay with it."""
-    groups = near_duplicate_groups(docs, words=SHINGLE_WORDS, max_distance=MAX_DISTANCE)
-    others = settle(groups.filter("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id; rows may repeat with their id."""
+    docs = settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    groups = near_duplicate_groups(keyed, id_col="key", words=SHINGLE_WORDS, max_distance=MAX_DISTANCE)
+    others = settle(groups.filter("key._row <> component_id._row").select("key._row"), "near-duplicates")
+    return docs.join(others, "_row", "left_anti").drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_collection_stays_empty(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_one_row_of_each_group_stays_whole_if_ids_repeat(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(2)), (3, prose(2)), (3, prose(3)), (None, prose(3)), (None, prose(4))]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], SCHEMA)
+    one_each = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    expected = [(1, prose(1)), (2, prose(2)), (3, prose(3)), (None, prose(4))]
+    assert {(r.doc_id, r.text) for r in one_each.collect()} == set(expected) and one_each.count() == len(expected)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs.filter("doc_id = 1"), "").collect()
+    assert sorted(r.text for r in cut) == ["", prose(1)]

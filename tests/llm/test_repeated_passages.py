@@ -78,3 +78,15 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "y" * 300), (1, None), (None, None)]
     kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(len(r.kept) for r in kept) == [0, 0, 300]
+
+
+@pytest.mark.parametrize("crowded", [50_000, 1])
+def test_one_copy_of_a_repeated_row_keeps_its_text(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_passages, "CROWDED", crowded)
+    text, other = prose(700), prose(300)
+    changed = text[:350] + "#" + text[350:]
+    rows = [(1, text), (2, other), (1, text), (1, text), (3, changed), (3, changed)]
+    kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    by_id = lambda i: sorted(bytes(r.kept) for r in kept if r.doc_id == i)
+    assert by_id(1) == [b"", b"", text.encode()] and by_id(2) == [other.encode()]
+    assert by_id(3) == [b"", b"#"]
