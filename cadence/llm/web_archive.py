@@ -84,14 +84,19 @@ def _field(name: str) -> Column:
 
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """The files cut at every ``WARC/1.``, in place: each part's text, its length and the length it declares."""
+    """The files cut at every ``WARC/1.``, in place: each part's text, its length and the length it declares.
+
+    A header can hold the same text, in its URL for example, and then goes on in the next part.
+    """
     parts = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"), "value")
     return _with_header(parts).withColumns({
         "length": F.lit(len(MAGIC)) + F.octet_length("value"),
-        "declared": F.lit(len(MAGIC)) + F.octet_length("header") + _field("Content-Length").cast("long") + 2 * len(HEADER_END),
-    })
+        "header_length": F.lit(len(MAGIC)) + F.octet_length("header"),
+        "header_ends": F.octet_length("header") < F.octet_length("value"),
+        "content_length": _field("Content-Length").cast("long"),
+    }).withColumn("declared", F.col("header_length") + F.col("content_length") + 2 * len(HEADER_END))
 
 
 def _with_header(parts: DataFrame) -> DataFrame:
@@ -107,14 +112,21 @@ def _out_of_step(parts: DataFrame) -> DataFrame:
     for parts that no record holds: text before the first record, or behind a broken one.
     """
     in_file = Window.partitionBy("file").orderBy("block", "place")
+    backwards = Window.partitionBy("file").orderBy(F.desc("block"), F.desc("place"))
+    nearest = lambda condition, value: F.last(F.when(condition, value), ignorenulls=True).over(backwards)
     broken = F.coalesce(F.col("declared") != F.col("length"), F.lit(True))
-    parts = parts.select("file", "block", "place", "length", "declared").withColumn("broken", broken)
+    parts = parts.select("file", "block", "place", "length", "header_length", "header_ends", "content_length", broken.alias("broken"))
     # The text before a file's first record is empty in a sound archive, and then says nothing.
-    odd_files = parts.filter(broken & (F.col("length") > len(MAGIC))).select("file").distinct()
+    odd_files = parts.filter(F.col("broken") & (F.col("length") > len(MAGIC))).select("file").distinct()
     placed = settle(
         parts.join(odd_files, "file", "left_semi")
         .withColumn("start", F.sum("length").over(in_file) - F.col("length") - len(MAGIC))
-        .withColumn("next", F.col("start") + F.col("declared"))
+        # A header is read on through the following parts up to the first blank line.
+        .withColumn("header_end", nearest(F.col("header_ends"), F.col("start") + F.col("header_length")))
+        .withColumn("size", nearest(F.col("content_length").isNotNull(), F.struct("start", "content_length")))
+        .withColumn("next", F.when(F.col("size.start") < F.col("header_end"),
+                                   F.col("header_end") + F.col("size.content_length") + 2 * len(HEADER_END)))
+        .drop("header_length", "header_ends", "content_length", "header_end", "size")
         .withColumn("after_break", F.lag("broken", 1, True).over(in_file)), "archive-parts")
     if placed.isEmpty():
         return placed.select("file", "block", "place", F.col("start").alias("owner"))

@@ -67,6 +67,14 @@ def test_records_before_a_broken_one_are_kept(spark, tmp_path):
     assert {bytes(r.payload) for r in rows if r.record_id == "5"} == {b"pag"}
 
 
+def test_record_marks_in_urls_are_part_of_the_header(spark, tmp_path):
+    urls = ["http://a/", "http://x/WARC/1.1/", "http://b/", "WARC/1.", "http://x/WARC/1.0/WARC/1.1/?q=WARC/1.", "http://c/", "http://d/"]
+    pages = [(i, url, f"page {i} " + INNER * (i % 3)) for i, url in enumerate(urls)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    rows = read_archive(spark, str(tmp_path / "w")).collect()
+    assert sorted((int(r.record_id), r.url, bytes(r.payload).decode()) for r in rows) == pages
+
+
 def test_every_page_is_described(spark, tmp_path):
     spark.createDataFrame(PAGES, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert result(archived_pages(spark, str(tmp_path)).collect()) == expected(PAGES)
