@@ -14,8 +14,10 @@ from cadence.tables import table_path
 WHITE_SPACE = r"[\x09-\x0D]"
 NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+NOT_LATIN = r"[\p{L}\p{M}&&[^\p{IsLatin}]]"
 
-# Frequent function words in English, French, German and Spanish.
+# Frequent function words, and the languages they are from: English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "with", "was", "on", "as", "by", "this",
     "de", "la", "le", "les", "et", "des", "en", "un", "du", "que", "dans", "pour",
@@ -88,8 +90,23 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return staged.select(*(c for c in docs.columns if c not in measures), F.inline(F.array(row)))
 
 
-def passes(thresholds=THRESHOLDS) -> Column:
-    """One condition over the measures of :func:`with_text_measures` that holds when every bound does."""
+def has_stop_words(docs: DataFrame, text: str = "text", language: str = "lang") -> Column:
+    """Whether the list of stop words covers a document's language.
+
+    Without a language label the script decides: texts mostly in other letters than Latin ones are not covered.
+    """
+    others = F.length(text) - F.length(F.regexp_replace(text, NOT_LATIN, ""))
+    latin = F.coalesce(2 * others <= F.length(F.regexp_replace(text, r"\s", "")), F.lit(True))
+    if language not in docs.columns:
+        return latin
+    return F.coalesce(F.lower(F.regexp_extract(language, "^[A-Za-z]*", 0)).isin(*STOP_WORD_LANGUAGES), latin)
+
+
+def passes(thresholds=THRESHOLDS, stop_words: Column | None = None) -> Column:
+    """One condition over the measures of :func:`with_text_measures` that holds when every bound does.
+
+    Where ``stop_words`` is false, the share of stop words says nothing and is not bounded.
+    """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     ratios = {
         "chars_per_word": F.col("word_chars") / words,
@@ -99,26 +116,31 @@ def passes(thresholds=THRESHOLDS) -> Column:
     }
     verdict = F.lit(True)
     for name, least, most in thresholds:
+        bound = F.lit(True)
         if least is not None:
-            verdict = verdict & (ratios[name] >= least)
+            bound = bound & (ratios[name] >= least)
         if most is not None:
-            verdict = verdict & (ratios[name] <= most)
+            bound = bound & (ratios[name] <= most)
+        if name == "stop_word_share" and stop_words is not None:
+            bound = bound | ~stop_words
+        verdict = verdict & bound
     return verdict
 
 
-def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS, language: str = "lang") -> DataFrame:
     """Add the text measures, ``base_failed`` and ``kept`` to each document.
 
     ``base_failed`` marks texts of under 50 words, or with over half of their words in repeated three-word windows.
-    ``kept`` is false for those and otherwise says whether all thresholds hold. Null and empty texts fail. The
-    measures replace columns of the same names; other columns pass through.
+    ``kept`` is false for those and otherwise says whether all thresholds hold; stop words are only asked of texts
+    in a language that the list covers. Null and empty texts fail. The measures replace columns of the same names;
+    other columns pass through.
     """
     measured = with_text_measures(docs, text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(thresholds))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(thresholds, has_stop_words(docs, text, language)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures and the keep-or-reject verdict of every document."""
-    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    return judge_quality(docs).drop("text")
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", "lang")
+    return judge_quality(docs).drop("text", "lang")

@@ -43,3 +43,13 @@ def test_measures_match_plain_counting(spark):
     assert not rows[10].kept and not rows[11].kept and all(rows[i].kept for i in range(12, len(TEXTS)) if not rows[i].base_failed)
     assert {r.doc_id for r in judged.filter("kept").select("doc_id").collect()} == {i for i, r in rows.items() if r.kept}
     assert judge_quality(docs.limit(0)).collect() == []
+
+
+def test_stop_words_are_only_asked_of_languages_with_a_list(spark):
+    words = lambda letters: " ".join("".join(RNG.choices(letters, k=5)) for _ in range(200))
+    russian, greek, latin = words("абвгдежзиклмн"), words("αβγδεζηθικλμ"), words("bcdfghjklmn")
+    rows = [(1, russian, "ru"), (2, greek, None), (3, latin, "pl"), (4, latin, "en"), (5, latin, "es-MX"), (6, latin, None),
+            (7, " ".join(str(10_000 + i) for i in range(200)), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_quality(docs).filter("kept").collect()} == {1, 2, 3}
+    assert {r.doc_id for r in judge_quality(docs.drop("lang")).filter("kept").collect()} == {1, 2}
