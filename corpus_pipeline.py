@@ -17,8 +17,15 @@ from cadence.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language is recognised; the others without a language label get the main one found."""
-    found = identify_languages(docs, fit_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in which no language is recognised; the others without a language label get the main one found.
+
+    Languages are learned from the labelled documents. If there are none to learn from, only documents without a
+    letter are dropped, and the others stay unlabelled.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -51,3 +51,10 @@ def test_one_row_of_each_group_stays_whole_if_ids_repeat(spark):
     assert {(r.doc_id, r.text) for r in one_each.collect()} == set(expected) and one_each.count() == len(expected)
     cut = corpus_pipeline.cut_repeated_passages(spark, docs.filter("doc_id = 1"), "").collect()
     assert sorted(r.text for r in cut) == ["", prose(1)]
+
+
+def test_an_unlabelled_collection_is_kept(spark):
+    texts = {1: prose(1), 2: "Ещё один текст", 3: None, 4: "", 5: "1234 5678"}
+    docs = spark.createDataFrame([(i, t, None, "x", len(t or "")) for i, t in texts.items()], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.text, r.lang) for r in kept} == {(i, texts[i], None) for i in (1, 2)}
