@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,8 +25,7 @@ PERCENT = 25
 LEAST_WORDS = 20
 SEED = 7
 
-CACHED_FEATURES = 1 << 17
-CHARS_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 20
 
 # Letters and digits of ASCII, in lower case, and all bytes beyond ASCII make words; everything else parts them.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -42,21 +42,21 @@ def _crc_table() -> np.ndarray:
 CRC_TABLE = _crc_table()
 
 
-def crc32_of_all(features: list[bytes]) -> np.ndarray:
+def crc32_of_all(features: pa.BinaryArray) -> np.ndarray:
     """The CRC-32 of every feature.
 
     Features of equal length form the rows of one matrix of bytes, and one table lookup for each column updates the
     checksums of all its rows. The results go back to the features' places.
     """
-    lengths = np.fromiter(map(len, features), dtype=np.int64, count=len(features))
+    _, offsets, data = features.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int32)[features.offset:features.offset + len(features) + 1]
+    data, lengths = np.frombuffer(data or b"", dtype=np.uint8), np.diff(offsets)
     order = np.argsort(lengths, kind="stable")
-    ends = np.flatnonzero(np.diff(lengths[order], append=-1)) + 1
     found = np.empty(len(features), dtype=np.uint32)
-    for first, last in zip([0, *ends[:-1]], ends):
-        rows = order[first:last]
-        matrix = np.frombuffer(b"".join([features[i] for i in rows]), dtype=np.uint8).reshape(len(rows), lengths[rows[0]])
+    for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else ():
+        matrix = data[offsets[rows] + np.arange(lengths[rows[0]])[:, None]]
         crc = np.full(len(rows), 0xFFFFFFFF, dtype=np.uint32)
-        for column in matrix.T:
+        for column in matrix:
             crc = CRC_TABLE[(crc ^ column) & 0xFF] ^ (crc >> 8)
         found[rows] = ~crc
     return found
@@ -67,50 +67,55 @@ def number_type(buckets: int) -> np.dtype:
     return np.min_scalar_type(buckets - 1).newbyteorder("<")
 
 
-class FeatureBuckets(dict):
-    """Buckets of words and word pairs. The table of known features is emptied when it is full, which changes no result."""
+def feature_buckets(texts: list[bytes], buckets: int) -> list[np.ndarray]:
+    """For each text the buckets of its words, in order, and then of its pairs of neighbouring words.
 
-    def __init__(self, buckets: int):
-        self.buckets, self.number = buckets, number_type(buckets)
-
-    def of(self, features: list[bytes]) -> np.ndarray:
-        if new := list(set(features).difference(self)):
-            if len(self) > CACHED_FEATURES:
-                self.clear()
-                new = list(set(features))
-            self.update(zip(new, (crc32_of_all(new) % self.buckets).tolist()))
-        return np.fromiter(map(self.__getitem__, features), dtype=self.number, count=len(features))
-
-
-def word_runs(text: bytes) -> Iterator[list[bytes]]:
-    """The words of a text in lists of bounded length; each list but the first begins with the last word before it."""
-    clean, start, last = text.translate(WORD_BYTES), 0, []
+    Each distinct feature of the texts is hashed once.
+    """
+    joined = np.frombuffer(b" ".join(texts).translate(WORD_BYTES) + b" ", dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(joined != 32, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(joined[joined != 32])])
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    of_word = np.searchsorted(text_ends, starts, side="right")
+    together = of_word[1:] == of_word[:-1]
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(b" ")).filter(pa.array(together))
+    coded = pa.concat_arrays([words, pairs]).dictionary_encode()
+    found = (crc32_of_all(coded.dictionary) % buckets).astype(number_type(buckets))[coded.indices.to_numpy()]
+    of_feature = np.concatenate([of_word, of_word[1:][together]])
+    order = np.argsort(of_feature, kind="stable")
+    return np.split(found[order], np.searchsorted(of_feature[order], np.arange(1, len(texts))))
+
+
+def long_text_buckets(text: bytes, buckets: int) -> np.ndarray:
+    """The same for one text of any length, read in parts; each part but the first begins with the last word before it."""
+    clean, start, last, found = text.translate(WORD_BYTES), 0, b"", []
     while start < len(clean):
-        end = clean.find(b" ", start + CHARS_AT_ONCE)
+        end = clean.find(b" ", start + BYTES_AT_ONCE)
         end = len(clean) if end < 0 else end
-        if words := clean[start:end].split():
-            yield last + words
-            last = words[-1:]
+        part = last + clean[start:end]
+        found.append(feature_buckets([part], buckets)[0][len(last) > 0:])
+        last = (part.rsplit(maxsplit=1) or [b""])[-1]
         start = end
-
-
-def feature_buckets(text: bytes, table: FeatureBuckets) -> np.ndarray:
-    """The bucket of every word and of every pair of neighbouring words of a text, repeats included."""
-    found = []
-    for n, words in enumerate(word_runs(text)):
-        found.append(table.of(words[n > 0:] + list(map(b" ".join, zip(words, words[1:])))))
-    return np.concatenate(found) if found else np.empty(0, dtype=table.number)
+    return np.concatenate(found)
 
 
 def _hashed(docs: DataFrame, id_col: str, text: str, buckets: int) -> DataFrame:
     """``(id, features)`` with the buckets of each document as numbers of ``number_type``."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = FeatureBuckets(buckets)
         for batch in batches:
-            for first in range(0, batch.num_rows, 64):
-                part = batch.slice(first, 64)
-                features = [feature_buckets(t.as_py() or b"", table).tobytes() for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(features, pa.binary())], names=schema.names)
+            first = 0
+            while first < batch.num_rows:
+                texts, held = [], 0
+                for value in batch.column(1)[first:]:
+                    texts.append(value.as_py() or b"")
+                    held += len(texts[-1])
+                    if held > BYTES_AT_ONCE:
+                        break
+                found = feature_buckets(texts[:-1], buckets) + [long_text_buckets(texts[-1], buckets)] if held > BYTES_AT_ONCE else feature_buckets(texts, buckets)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:first + len(texts)], pa.array([f.tobytes() for f in found], pa.binary())], names=schema.names)
+                first += len(texts)
 
     schema = StructType().add(id_col, docs.schema[id_col].dataType).add("features", "binary")
     return docs.select(id_col, F.col(text).cast("binary")).mapInArrow(hashed, schema)

@@ -9,12 +9,13 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cadence.llm import target_sampling
-from cadence.llm.target_sampling import FeatureBuckets, crc32_of_all, documents_like_benchmark, feature_buckets, resample_towards
+from cadence.llm.target_sampling import crc32_of_all, documents_like_benchmark, feature_buckets, long_text_buckets, resample_towards
 
 RNG = random.Random(11)
 
@@ -50,18 +51,18 @@ def expected(docs, target, buckets, percent=25, least_words=20):
     return ranks + [(*r[:4], None) for r in eligible[len(ranks):] + [r for r in rows if r[4] < least_words]]
 
 
+@settings(deadline=None)
 @given(st.lists(st.binary(max_size=12)))
 def test_checksums_of_equal_lengths_at_once(values):
-    assert crc32_of_all(values).tolist() == list(map(zlib.crc32, values))
+    assert crc32_of_all(pa.array(values, pa.binary())).tolist() == list(map(zlib.crc32, values))
 
 
-def test_long_texts_in_parts_and_emptied_tables(monkeypatch):
-    text = prose(3000, "abcdefé").encode()
-    whole = sorted(feature_buckets(text, FeatureBuckets(997)).tolist())
-    monkeypatch.setattr(target_sampling, "CHARS_AT_ONCE", 50)
-    monkeypatch.setattr(target_sampling, "CACHED_FEATURES", 30)
-    assert sorted(feature_buckets(text, FeatureBuckets(997)).tolist()) == whole
-    assert whole == sorted(zlib.crc32(f.encode()) % 997 for f in features(text.decode())[0])
+@pytest.mark.parametrize("text", ["", " ", "one", prose(3000, "abcdefé"), " " * 200 + "a" + " " * 120 + "b", "x" * 500 + " y"])
+def test_long_texts_in_parts(monkeypatch, text):
+    whole = sorted(feature_buckets([b"other", text.encode(), b""], 997)[1].tolist())
+    monkeypatch.setattr(target_sampling, "BYTES_AT_ONCE", 50)
+    assert sorted(long_text_buckets((text + " ").encode(), 997).tolist()) == whole
+    assert whole == sorted(zlib.crc32(f.encode()) % 997 for f in features(text)[0])
 
 
 @pytest.mark.parametrize("buckets", [50, 10_000])
