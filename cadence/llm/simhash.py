@@ -59,7 +59,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     The 64 bits are cut into ``max_distance + 2`` blocks, so two close fingerprints agree on at least two of them.
     Fingerprints are joined on each pair of blocks and verified by their Hamming distance. Where many fingerprints
     share a pair of blocks, comparing them all would grow with the square of their number. Those are linked
-    through common values at most half the distance from each, which yields the same components.
+    through common values between them, which yields the same components, for distances of up to three bits.
     """
     n = max_distance + 2
     edges = [64 * i // n for i in range(n + 1)]
@@ -81,16 +81,21 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 def _pairs_by_variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges that connect close fingerprints through values reached by flipping single bits, without comparing pairs.
 
-    Two fingerprints within two bits both reach a common value by flipping one bit at most, and all that reach it
-    lie within two bits of each other. So each is linked to the least one that reaches the same value.
+    Two fingerprints within the distance reach a common value, one by flipping half of it at most and the other by
+    flipping the rest. All that reach a value so are linked to the least one that reaches it by the first half.
     """
-    if max_distance != 2:
-        raise ValueError("crowded blocks are only searched for a distance of two bits")
+    if max_distance > 3:
+        raise ValueError("crowded blocks are searched for distances of up to three bits")
     flips = F.array(F.lit(0).cast("long"), *(F.lit((1 << i) if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
-    reached = fingerprints.select(F.col("fp").alias("a"), F.explode(flips).alias("flip")).select(
-        "a", F.col("a").bitwiseXOR(F.col("flip")).alias("value"))
-    least = reached.groupBy("value").agg(F.min("a").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    return reached.join(least, "value").filter("a > b").select("a", "b")
+    half = max_distance // 2
+    reached = fingerprints.select(F.col("fp").alias("a"), F.col("fp").alias("value"))
+    for _ in range(max_distance - half):
+        reached = reached.withColumn("flip", F.explode(flips)).select("a", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    if max_distance - half > 1:
+        reached = reached.distinct()
+    near = F.when(_differing_bits("a", "value") <= half, F.col("a"))
+    least = reached.groupBy("value").agg(F.min(near).alias("b"), F.count("*").alias("n")).filter("n > 1 AND b IS NOT NULL")
+    return reached.join(least, "value").filter("a <> b").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",

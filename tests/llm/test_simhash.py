@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
 from cadence.llm import simhash
@@ -51,7 +52,8 @@ def test_groups_match_all_pairs(spark):
     assert len(set(expected.values())) < len(texts) - 12
 
 
-def test_crowded_blocks_link_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_crowded_blocks_link_the_same_groups(spark, monkeypatch, distance):
     rng = random.Random(7)
     prints = {rng.getrandbits(64) for _ in range(20)}
     for p in list(prints):
@@ -60,10 +62,10 @@ def test_crowded_blocks_link_the_same_groups(spark, monkeypatch):
             prints.add(p)
     signed = {p - (1 << 64) if p >> 63 else p for p in prints}
     table = spark.createDataFrame([(p,) for p in signed], "fp long")
-    expected = components(sorted(signed), lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
+    expected = components(sorted(signed), lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= distance)
     for crowded in (64, 2, 0):
         monkeypatch.setattr(simhash, "CROWDED", crowded)
-        found = {r.node: r.component for r in simhash.connected_components(close_pairs(table)).collect()}
+        found = {r.node: r.component for r in simhash.connected_components(close_pairs(table, distance)).collect()}
         assert {p: found.get(p, p) for p in signed} == expected
 
 
