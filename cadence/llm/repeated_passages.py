@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cadence.llm.row_keys import with_row_key
 from cadence.llm.run_length_index import RunLengthIndex
 from cadence.sinks.tables import settle
 from cadence.tables import table_path
@@ -88,7 +89,7 @@ def _index_bucket(table: pa.Table) -> pa.Table:
     first = table["start"].to_numpy()[piece] + places - begins[piece]
     cut = np.flatnonzero(np.concatenate([[True], (np.diff(piece) != 0) | (np.diff(first) != 1)])) if len(piece) else piece
     ends = first[np.append(cut[1:], len(piece)) - 1] + LENGTH if len(piece) else first
-    return pa.table({"row": table["row"].to_numpy()[piece[cut]], "start": first[cut].astype(np.int64), "end": ends.astype(np.int64)})
+    return pa.table({"id": table["id"].to_numpy()[piece[cut]], "row": table["row"].to_numpy()[piece[cut]], "start": first[cut].astype(np.int64), "end": ends.astype(np.int64)})
 
 
 def _crowded_spans(pieces: DataFrame) -> DataFrame:
@@ -98,15 +99,15 @@ def _crowded_spans(pieces: DataFrame) -> DataFrame:
     listed = pieces.select("id", "row", F.inline(windows))
     first = listed.groupBy("window").agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     return listed.join(first, "window").filter(F.struct("id", "row", "start") > F.col("first")).select(
-        "row", "start", (F.col("start") + LENGTH).alias("end"))
+        "id", "row", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, row: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(row, start, end)``: spans of bytes covered by windows of 100 bytes that also start earlier.
+    """``(id, row, start, end)``: spans of bytes covered by windows of 100 bytes that also start earlier.
 
     Earlier means in a document with a smaller id, or before in the same one. Ids are integers, and several rows may
-    have the same one: ``row`` names a column with a stored number that differs for each row, and of rows with
-    equal ids the one with the smaller number comes first. The spans may overlap. Rows without an id are left out.
+    have the same one: ``row`` names a column with a lasting number that differs between rows with equal ids, and of
+    these the one with the smaller number comes first. The spans may overlap. Rows without an id are left out.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(row).alias("row"), F.col(text).cast("binary").alias("text")).dropna(subset=["id"])
     listed = docs.mapInArrow(_list_stretches, "id long, row long, start int, windows short, anchor long, content long, again boolean")
@@ -118,20 +119,20 @@ def repeated_spans(docs: DataFrame, row: str, id_col: str = "doc_id", text: str
         listed.withColumns({
             "again": F.col("again") | F.coalesce(F.lag("content").over(in_order) == F.col("content"), F.lit(False)),
             "varied": F.min("content").over(around) != F.max("content").over(around)})
-        .filter("again or varied").select("row", "start", "windows", "anchor", "again"), "shared-stretches")
+        .filter("again or varied").select("id", "row", "start", "windows", "anchor", "again"), "shared-stretches")
     whole = shared.filter("again").select(
-        "row", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") + LENGTH - 1).cast("long").alias("end"))
+        "id", "row", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") + LENGTH - 1).cast("long").alias("end"))
 
     varied = shared.filter("not again")
-    cut = varied.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("cuts"))
-    pieces = settle(docs.join(cut, "row").select("id", "row", F.inline(F.transform("cuts", lambda c: F.struct(
+    cut = varied.groupBy("id", "row").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("cuts"))
+    pieces = settle(docs.join(cut, ["id", "row"]).select("id", "row", F.inline(F.transform("cuts", lambda c: F.struct(
         c["anchor"].alias("anchor"), c["start"].alias("start"),
         F.substring("text", c["start"] + 1, c["windows"] + LENGTH - 1).alias("piece"))))), "stretch-texts")
     crowded = settle(pieces.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"), "crowded-anchors")
     size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(size // BUCKET_BYTES + 1))
     indexed = pieces.join(crowded, "anchor", "left_anti").groupBy(bucket.alias("bucket")).applyInArrow(
-        _index_bucket, "row long, start long, end long")
+        _index_bucket, "id long, row long, start long, end long")
     return whole.unionByName(indexed).unionByName(_crowded_spans(pieces.join(crowded, "anchor", "left_semi")))
 
 
@@ -163,12 +164,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     change what others are compared with. Null texts count as empty. A document without an id keeps its whole text.
     If a row stands several times, one copy keeps its text.
     """
-    docs = settle(docs.drop("kept", "removed").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    spans = repeated_spans(docs, "_row", id_col, text).groupBy(F.col("row").alias("_row")).agg(
-        F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = docs.join(spans, "_row", "left")
-    return joined.withColumn("_cut", _without(F.coalesce(F.col(text).cast("binary"), F.lit(b"")), F.col("_spans"))).withColumns(
-        {"kept": F.col("_cut.kept"), "removed": F.col("_cut.removed")}).drop("_row", "_spans", "_cut")
+    others = [c for c in docs.columns if c not in ("kept", "removed")]
+    docs = with_row_key(docs.select(F.struct(*others).alias("doc"), F.col(id_col).cast("long").alias("id"), F.col(text).cast("binary").alias("text")), "row")
+    spans = repeated_spans(docs, "row", "id", "text").groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = docs.join(spans, ["id", "row"], "left")
+    return joined.withColumn("cut", _without(F.coalesce("text", F.lit(b"")), F.col("spans"))).select("doc.*", "cut.kept", "cut.removed")
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {r.doc_id for r in packed} == clean
 
 
+def test_other_columns_come_through_unchanged(spark, tmp_path):
+    names = ["score", "kept", "removed", "_row", "row", "key", "languages", "lang_pred", "n_words", "doc", "spans", "_metadata"]
+    rows = [(i, prose(i), "en", "x", 1, *(f"{n} {i}" for n in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, SCHEMA + "".join(f", {n} string" for n in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.settle(stage(spark, docs, str(tmp_path)), "test")
+        assert sorted((r.doc_id, *r[5:]) for r in docs.collect()) == [(r[0], *r[5:]) for r in rows]
+
+
 def test_an_empty_collection_stays_empty(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
