@@ -91,8 +91,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str
                     vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest of ``vectors`` for each of ``queries``: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both tables have an integer id and an array of numbers; a query never finds vectors with its own id. Vectors that are null, empty,
-    all zero, or hold a null or non-finite component take no part, and only vectors of a query's own dimension are
+    Both tables have an integer id and an array of numbers; a query never finds vectors with its own id. A query whose
+    id stands several times is searched once, with the least of its vectors. Vectors that are null, empty, all zero, or hold a null or non-finite component take no part, and only vectors of a query's own dimension are
     its candidates. Blocks of queries meet blocks of vectors, each pair in bounded memory; the best of every block
     are then ranked together.
     """
@@ -103,7 +103,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, id_col: str
             & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         ).withColumn("size", F.size("vector"))
 
-    candidates, asked = settle(usable(vectors), "vectors"), settle(usable(queries), "queries")
+    candidates = settle(usable(vectors), "vectors")
+    asked = settle(usable(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector")), "queries")
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     count, longest = candidates.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     blocks, query_blocks = -(-count // BLOCK_VECTORS) or 1, -(-asked.count() // BLOCK_QUERIES) or 1

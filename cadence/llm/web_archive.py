@@ -99,6 +99,11 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     }).withColumn("declared", F.col("header_length") + F.col("content_length") + 2 * len(HEADER_END))
 
 
+def _broken() -> Column:
+    """Whether a part's declared length isn't its own."""
+    return F.coalesce(F.col("declared") != F.col("length"), F.lit(True))
+
+
 def _with_header(parts: DataFrame) -> DataFrame:
     return parts.withColumn("header", F.substring_index("value", HEADER_END, 1))
 
@@ -106,7 +111,7 @@ def _with_header(parts: DataFrame) -> DataFrame:
 def _out_of_step(parts: DataFrame) -> DataFrame:
     """The parts that are not one whole record: ``file``, ``block``, ``place`` and the start of the ``owner`` record.
 
-    Only files with a part whose declared length differs from its own are followed. Between such parts each
+    ``parts`` are stored, so that their places last. Between parts whose declared length isn't their own, each
     candidate leads to the next one, so the candidates form a few segments, and pointer jumping over these, from
     the file's start and with steps that double each round, finds all that the chain reaches. The owner is null
     for parts that no record holds: text before the first record, or behind a broken one.
@@ -114,13 +119,9 @@ def _out_of_step(parts: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file").orderBy("block", "place")
     backwards = Window.partitionBy("file").orderBy(F.desc("block"), F.desc("place"))
     nearest = lambda condition, value: F.last(F.when(condition, value), ignorenulls=True).over(backwards)
-    broken = F.coalesce(F.col("declared") != F.col("length"), F.lit(True))
-    parts = parts.select("file", "block", "place", "length", "header_length", "header_ends", "content_length", broken.alias("broken"))
-    # The text before a file's first record is empty in a sound archive, and then says nothing.
-    odd_files = parts.filter(F.col("broken") & (F.col("length") > len(MAGIC))).select("file").distinct()
+    parts = parts.select("file", "block", "place", "length", "header_length", "header_ends", "content_length", _broken().alias("broken"))
     placed = settle(
-        parts.join(odd_files, "file", "left_semi")
-        .withColumn("start", F.sum("length").over(in_file) - F.col("length") - len(MAGIC))
+        parts.withColumn("start", F.sum("length").over(in_file) - F.col("length") - len(MAGIC))
         # A header is read on through the following parts up to the first blank line.
         .withColumn("header_end", nearest(F.col("header_ends"), F.col("start") + F.col("header_length")))
         .withColumn("size", nearest(F.col("content_length").isNotNull(), F.struct("start", "content_length")))
@@ -128,8 +129,6 @@ def _out_of_step(parts: DataFrame) -> DataFrame:
                                    F.col("header_end") + F.col("size.content_length") + 2 * len(HEADER_END)))
         .drop("header_length", "header_ends", "content_length", "header_end", "size")
         .withColumn("after_break", F.lag("broken", 1, True).over(in_file)), "archive-parts")
-    if placed.isEmpty():
-        return placed.select("file", "block", "place", F.col("start").alias("owner"))
 
     targets = placed.filter("broken").select("file", F.col("next").alias("start")).dropna().distinct().withColumn("target", F.lit(True))
     segmented = settle(
@@ -165,14 +164,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     what there is of it.
     """
     parts = _candidates(spark, path)
-    exceptions = _out_of_step(parts)
-    place = ["file", "block", "place"]
-    records = parts.filter(F.col("length") > len(MAGIC))
-    if not exceptions.isEmpty():
-        joined = (parts.select(*place, "value").join(exceptions.dropna(subset=["owner"]), place)
+    # The text before a file's first record is empty in a sound archive, and then says nothing.
+    odd = settle(parts.filter(_broken() & (F.col("length") > len(MAGIC))).select("file").distinct(), "odd-archives")
+    whole = parts.filter(F.col("length") > len(MAGIC)).select("file", "value", "header")
+    if odd.isEmpty():
+        records = whole.drop("file")
+    else:
+        # A second reading may cut the files into other blocks, so the parts of odd files are numbered once and stored.
+        stored = settle(parts.join(odd, "file", "left_semi"), "odd-archive-parts")
+        exceptions, place = _out_of_step(stored), ["file", "block", "place"]
+        joined = (stored.select(*place, "value").join(exceptions.dropna(subset=["owner"]), place)
                   .groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("pieces"))
                   .select(F.array_join("pieces.value", MAGIC).alias("value")))
-        records = records.join(exceptions, place, "left_anti").select("value", "header").unionByName(_with_header(joined))
+        in_step = stored.filter(F.col("length") > len(MAGIC)).join(exceptions, place, "left_anti").select("value", "header")
+        records = whole.join(odd, "file", "left_anti").drop("file").unionByName(in_step).unionByName(_with_header(joined))
     after_header = F.octet_length("header") + len(HEADER_END)
     block = F.substring(F.col("value").cast("binary"), after_header + 1, _field("Content-Length").cast("int"))
     http = F.substring_index(block.cast("string"), HEADER_END, 1)

@@ -58,3 +58,12 @@ def test_odd_vectors_and_ties(spark, tmp_path):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest_vectors(none, none, 5).collect() == []
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40, 6)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = vectors.filter("vec_id < 3")
+    once = sorted(map(tuple, nearest_vectors(vectors, asked, 5).collect()))
+    assert len(once) == 15 and sorted(map(tuple, nearest_vectors(vectors, asked.union(asked), 5).collect())) == once
