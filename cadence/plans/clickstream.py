@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.text import clean_on_load, normalize_title, to_number
@@ -172,6 +172,22 @@ def user_event_history(spark: SparkSession, root: str, user_id: str = "7") -> Da
     return numbered.select("seq", "ts", "sessionId", "itemInSession", "page", "song", "artist", "level")
 
 
+def weekly_song_chart(spark: SparkSession, root: str, places: int = 100) -> DataFrame:
+    """The most played songs of each week, with last week's rank and the number of weeks on the chart so far.
+
+    Weeks start on Monday. Plays are counted per song and week first, and each task ranks its own counts before they
+    meet, so a week's ranking moves few rows.
+    """
+    songs = plays(read_table(spark, root, "event_log")).select("song", "artist", "ts").dropna(subset=["song", "artist"])
+    week = F.trunc(epoch_to_timestamp("ts"), "week").alias("week")
+    counts = songs.groupBy(week, "song", "artist").agg(F.count("*").alias("plays"))
+    in_week = Window.partitionBy("week").orderBy(F.desc("plays"), "artist", "song")
+    chart = counts.withColumn("rank", F.row_number().over(in_week)).filter(F.col("rank") <= places)
+    of_song = Window.partitionBy("song", "artist").orderBy("week")
+    last = F.when(F.lag("week").over(of_song) == F.date_sub("week", 7), F.lag("rank").over(of_song))
+    return chart.select("week", "rank", "song", "artist", "plays", last.alias("last_week_rank"), F.row_number().over(of_song).alias("weeks_on_chart"))
+
+
 def daily_listeners_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct listeners per UTC day (HyperLogLog++, relative standard deviation ``rsd``).
 
@@ -321,3 +337,11 @@ SELECT g.cohort_week, CAST(g.days // 7 AS INTEGER) AS weeks_since, g.cohort_size
        (SELECT count(*) FROM weeks w JOIN cohorts c USING (userId)
         WHERE c.cohort_week = g.cohort_week AND w.week = g.cohort_week + CAST(g.days AS INTEGER)) AS listeners
 FROM grid g WHERE g.days % 7 = 0"""
+WEEKLY_SONG_CHART_SQL = """
+WITH c AS (SELECT CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week, song, artist, count(*) AS plays FROM event_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY plays DESC, artist, song) AS INTEGER) AS rank FROM c),
+     h AS (SELECT * FROM r WHERE rank <= 100)
+SELECT h.week, h.rank, h.song, h.artist, h.plays, p.rank AS last_week_rank,
+       (SELECT CAST(count(*) AS INTEGER) FROM h e WHERE e.song = h.song AND e.artist = h.artist AND e.week <= h.week) AS weeks_on_chart
+FROM h LEFT JOIN h p ON p.song = h.song AND p.artist = h.artist AND p.week = h.week - INTERVAL 7 DAY"""

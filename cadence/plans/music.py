@@ -33,6 +33,7 @@ from cadence.operators.components import connected_components
 from cadence.operators.keys import assign_surrogate_keys
 from cadence.operators.quality import check_has_rows, check_primary_key, raise_on_failure
 from cadence.session import ensure_utc, run_concurrently, scratch_path
+from cadence.sinks.erasure import erase_rows
 from cadence.sinks.merge import first_per_key, insert_ignore, upsert_columns
 from cadence.sinks.tables import (append_rows, ensure_database, read_partitioned, reload_table, reset_schema,
                                   write_partitioned)
@@ -54,6 +55,8 @@ SONGPLAY_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()), T.StructField("user_agent", T.StringType()),
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
 ])
+LAKE_USERS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType())] + [
+    T.StructField(c, T.StringType()) for c in ("first_name", "last_name", "gender", "level")])
 LAKE_SONGS_SCHEMA = T.StructType([
     T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
     T.StructField("duration", T.DoubleType()), T.StructField("year", T.IntegerType()),
@@ -217,11 +220,14 @@ def song_lookup(catalog: DataFrame) -> DataFrame:
             .select("_title", "_artist", "_duration", "_song.song_id", "_song.artist_id"))
 
 
-def songplays_lookup(play_rows: DataFrame, lookup: DataFrame, precision: str = "ms") -> DataFrame:
-    """Each play matched to at most one song: exact title, artist name and duration; NULL ids when unmatched."""
+def songplays_lookup(play_rows: DataFrame, lookup: DataFrame, precision: str = "ms", keep=()) -> DataFrame:
+    """Each play matched to at most one song: exact title, artist name and duration; NULL ids when unmatched.
+
+    ``keep`` names columns of the plays that stay beside the fact's own.
+    """
     joined = play_rows.join(lookup, (F.col("song") == F.col("_title")) & (F.col("artist") == F.col("_artist"))
                             & (F.col("length") == F.col("_duration")), "left")
-    return joined.select(*_fact_columns(joined, epoch_to_timestamp("ts", precision)), *PLAY_ORDER)
+    return joined.select(*_fact_columns(joined, epoch_to_timestamp("ts", precision)), *PLAY_ORDER, *keep)
 
 
 def match_counts(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -279,6 +285,25 @@ def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned(spark, paths["songplays"], SONGPLAY_SCHEMA)
 
 
+def cancelled_listeners(log: DataFrame) -> DataFrame:
+    """``user_id`` of everyone who confirmed the cancellation of their account."""
+    return signed_in(log.filter("page = 'Cancellation Confirmation'")).select(to_number("userId").alias("user_id")).dropna().distinct()
+
+
+def erase_listeners(spark: SparkSession, paths: dict[str, str], listeners: DataFrame, work: str) -> None:
+    """Erase listeners from the lake tables that name them, songplays and users; see ``erase_rows`` for stopped runs."""
+    erase_rows(spark, paths["songplays"], SONGPLAY_SCHEMA, "user_id", listeners, f"{work}/songplays", ["year", "month"])
+    erase_rows(spark, paths["users"], LAKE_USERS_SCHEMA, "user_id", listeners, f"{work}/users")
+
+
+def listener_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays of the lake job after the listeners who cancelled their account were erased from its tables."""
+    log, out = load_log(spark, root), scratch_path(spark, "lake-erasure")
+    paths = lake_pipeline(spark, log, load_catalog(spark, root), f"{out}/tables")
+    erase_listeners(spark, paths, cancelled_listeners(log), f"{out}/erasure")
+    return read_partitioned(spark, paths["songplays"], SONGPLAY_SCHEMA)
+
+
 def lake_songs_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Songs of the lake job, written by (year, artist_id) and read back with the partition columns."""
     ensure_utc(spark)
@@ -508,6 +533,9 @@ def star_has_rows_check(spark: SparkSession, root: str) -> DataFrame:
 
 UPSERT_FACT_COLS = ("songplay_id",) + FACT_COLS
 
+# Stored with each fact, so that it can be matched again when more songs are known.
+MATCH_COLS = ("song", "artist", "length")
+
 
 class UpsertStar:
     """A star kept current by merging batches: songs and artists insert new ids only, users upsert (level only),
@@ -571,12 +599,39 @@ class UpsertStar:
         if lookup is None:  # no catalog loaded yet: every play stays unmatched
             lookup = self.spark.createDataFrame([], "_title string, _artist string, _duration double, "
                                                     "song_id string, artist_id string")
-        facts = songplays_lookup(play_rows, lookup)
-        current = self.facts()
-        start = 1 if current is None else (current.agg(F.max("songplay_id")).collect()[0][0] or 0) + 1
+        facts = songplays_lookup(play_rows, lookup, keep=MATCH_COLS)
+        start = self.tables.last_key("songplays_part") + 1
         # Full tie-break so that ids are reproducible: play order, then every fact column.
         keyed = assign_surrogate_keys(facts, [*PLAY_ORDER, *FACT_COLS], key_col="songplay_id", start=start)
-        self.tables.commit("songplays_part", keyed.select(*UPSERT_FACT_COLS))
+        self.tables.commit("songplays_part", keyed.select(*UPSERT_FACT_COLS, *MATCH_COLS), key="songplay_id")
+
+    def rematch_facts(self, arrived: DataFrame | None = None) -> int:
+        """Give stored plays the song that they would have if the whole catalog had been loaded before them.
+
+        Compares the plays with the current lookup table, by default all of them, else those that catalog rows in
+        ``arrived`` can match. Only parts with a play to correct are written anew, each replaced by one commit, so
+        readers see every part before or after its correction and a stopped run can simply be started again.
+        Returns the number of parts replaced.
+        """
+        lookup, paths = self.table("song_lookup"), self.tables.paths("songplays_part")
+        if lookup is None or not paths:
+            return 0
+        if arrived is not None:
+            lookup = lookup.join(song_lookup(arrived).select("_title", "_artist", "_duration"), ["_title", "_artist", "_duration"], "left_semi")
+        found = lookup.select(*(F.col(a).alias(b) for a, b in zip(("_title", "_artist", "_duration"), MATCH_COLS)),
+                              F.struct("song_id", "artist_id").alias("found"))
+        outdated = ~F.struct("song_id", "artist_id").eqNullSafe(F.col("found"))
+        folder = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+$", 1).alias("part")
+        stored = self.spark.read.parquet(*paths).select("song_id", "artist_id", *MATCH_COLS, folder)
+        touched = {r.part for r in stored.join(found, list(MATCH_COLS)).filter(outdated).select("part").distinct().collect()}
+        replaced = [p for p in paths if p.rsplit("/", 1)[1] in touched]
+        for path in replaced:
+            part = self.spark.read.parquet(path)
+            song = F.when(F.col("found").isNull(), F.struct("song_id", "artist_id")).otherwise(F.col("found"))
+            corrected = part.join(found, list(MATCH_COLS), "left").withColumn("found", song).withColumns(
+                {"song_id": F.col("found.song_id"), "artist_id": F.col("found.artist_id")})
+            self.tables.commit("songplays_part", corrected.select(part.columns), replaces=path)
+        return len(replaced)
 
     def merge_log_batch(self, log: DataFrame) -> None:
         """Time, users and facts of one log batch; the three merges are independent and run concurrently."""
@@ -588,7 +643,7 @@ class UpsertStar:
 
     def facts(self) -> DataFrame:
         paths = self.tables.paths("songplays_part")
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.parquet(*paths).select(*UPSERT_FACT_COLS) if paths else None
 
 
 def upsert_pipeline(spark: SparkSession, log_batches, catalog_batches, out: str) -> UpsertStar:
@@ -608,6 +663,16 @@ def star_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
     return star.facts()
 
 
+def late_song_rematch(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after half of the catalog arrived later than the plays and the stored plays were matched again."""
+    catalog = load_catalog(spark, root)
+    late = F.crc32(F.coalesce("title", F.lit("")).cast("binary")) % 2 == 1
+    star = upsert_pipeline(spark, [load_log(spark, root)], [catalog.filter(~late)], scratch_path(spark, "late-songs"))
+    star.load_catalog_batch(catalog.filter(late))
+    star.rematch_facts(catalog.filter(late))
+    return star.facts()
+
+
 def match_diagnostics(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays per match class against the catalog, first class that applies:
 
@@ -694,6 +759,10 @@ SELECT epoch_ms(p.ts - p.ts % 1000) AS start_time, TRY_CAST(p.userId AS BIGINT)
        c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
        CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
 FROM p JOIN c ON c.title = p.song AND c.artist_name = p.artist WHERE p.page = 'NextSong'"""
+LISTENER_ERASURE_SQL = f"""
+SELECT * FROM ({LAKE_STAR_BUILD_SQL}) WHERE user_id IS NULL OR user_id NOT IN (
+    SELECT TRY_CAST(userId AS BIGINT) FROM event_log
+    WHERE page = 'Cancellation Confirmation' AND TRY_CAST(userId AS BIGINT) IS NOT NULL)"""
 HOURLY_STAR_RELOAD_SQL = """
 SELECT md5(CAST(e.sessionId AS VARCHAR) || strftime(epoch_ms(e.ts - e.ts % 1000), '%Y-%m-%d %H:%M:%S'))
            AS songplay_id,

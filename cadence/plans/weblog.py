@@ -59,7 +59,7 @@ def load_access_log(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 def line_fields(line: str) -> dict[str, str] | None:
     """The named texts of one log line, or None if it is malformed."""
-    match = re.match(ACCESS_LOG_PATTERN, line)
+    match = re.match(ACCESS_LOG_PATTERN, line, re.ASCII)  # Spark's character classes cover ASCII alone
     if match is None:
         return None
     fields = dict(zip(ACCESS_LOG_FIELDS, match.groups(default="")))

@@ -48,3 +48,9 @@ def test_events_are_staged_by_their_paths(spark):
         got = staged.select("userid", F.unix_millis("ts"), "registration", "firstname", "song", "length")
         assert rows(got) == sorted([(7, 1789000000123, 1788000000000, " Ann ", "a\nb", None), (None, 1789000000000, None, None, "", None),
                                     (None, 0, None, None, None, None)], key=repr)
+
+
+def test_a_line_parser_takes_the_same_lines_as_spark(spark):
+    line = '10.0.0.1 - - [01/Jul/2026:00:00:01 -0400] "GET /a\u00a0b HTTP/1.1" 200 5'
+    native = spark.createDataFrame([(line,)], "value string").filter(F.col("value").rlike(weblog.ACCESS_LOG_PATTERN)).count()
+    assert (weblog.line_fields(line) is not None) == bool(native)
