@@ -27,11 +27,12 @@ ENDINGS = b".,;:!?*#$%&"
 
 
 class WordEncoder(dict):
-    """Token ids of texts, as little-endian 32-bit numbers, by a tokenizer whose tokens never hold white space.
+    """Token ids of texts, as little-endian 32-bit numbers.
 
+    A tokenizer that keeps case, or whose tokens hold white space or letters with punctuation, encodes whole texts.
     Each distinct word is tokenized when it first appears and then looked up. The table of words is emptied when it
-    holds ``CACHE_BYTES`` of them, which bounds its memory and changes no result. The tokenizer lower-cases words and
-    parts letters from punctuation, so plain words share the entry of their lower-case letters, and these go
+    holds ``CACHE_BYTES`` of them, which bounds its memory and changes no result. Other tokenizers lower-case words and
+    part letters from punctuation, so plain words share the entry of their lower-case letters, and these go
     straight to the tokenizer's model.
     """
 
@@ -41,8 +42,16 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.held = 0
+        apart = [self._whole(part) for part in (b"the", b"cat", b",", b"b1", b".")]
+        self.by_word = self._whole(b"The  cAT,\nB1.") == b"".join(apart)
+
+    def _whole(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
+        if not self.by_word:
+            return self._whole(text)
         if self.held > CACHE_BYTES:
             self.clear()
             self.held = 0
@@ -51,13 +60,13 @@ class WordEncoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(ENDINGS)
         if stem.isalpha() and stem.islower() and stem == word:
-            ids = [token.id for token in self.model.tokenize(word.decode())]
+            found = np.array([token.id for token in self.model.tokenize(word.decode())], dtype="<u4").tobytes()
         elif word.isascii() and b"<|" not in word and stem[-1:].isalnum() and (lower := stem.lower()) != word:
             self[word] = found = self[lower] + (self[word[len(stem):]] if stem != word else b"")
             return found
         else:
-            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+            found = self._whole(word)
+        self[word] = found
         self.held += len(word)
         return found
 

@@ -1,14 +1,16 @@
 """Rule-based quality filter for documents: a table of thresholds compiled into one projection of text ratios.
 
-Every measure is a built-in expression over the row's own text, so the filter needs no shuffle and no Python, and
-costs one pass whatever the number of documents.
+Every measure is a built-in expression over the row's own text, so the filter needs no Python, and no shuffle but for
+the words of very long texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.row_keys import with_row_key
+from cadence.sinks.tables import settle
 from cadence.tables import table_path
 
 WHITE_SPACE = r"[\x09-\x0D]"
@@ -33,6 +35,9 @@ THRESHOLDS = (
     ("duplicate_line_share", None, 0.5),
 )
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
+LONG_TEXT = 1 << 20
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -52,8 +57,40 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts that the rules use: words, their characters, symbols, lines, stop words and repeats.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words`` counts the words in
-    three-word windows that occur at least twice in the text. A null text counts as empty.
+    three-word windows that occur at least twice in the text. A null text counts as empty. Texts of over ``LONG_TEXT``
+    bytes are counted word by word in rows of their own, with the same result, as the lists of all their words would
+    fill a task's memory.
     """
+    is_long = F.coalesce(F.octet_length(text) > LONG_TEXT, F.lit(False))
+    long = settle(docs.filter(is_long), "long-texts")
+    if long.isEmpty():
+        return _measured_in_place(docs, text)
+    return _measured_in_place(docs.filter(~is_long), text).unionByName(_measured_by_word(long, text))
+
+
+def _measured_by_word(docs: DataFrame, text: str) -> DataFrame:
+    """The measures by joins and windows over one row for each word and line."""
+    held = with_row_key(docs.select(F.struct(*(c for c in docs.columns if c not in MEASURES)).alias("doc"), F.col(text).alias("text")), "row")
+    words = held.select("row", F.posexplode(F.split(F.regexp_replace("text", WHITE_SPACE, " "), " ")).alias("at", "word")).filter("word <> ''")
+    in_text = Window.partitionBy("row").orderBy("at")
+    following = lambda n: F.lead("hash", n).over(in_text)
+    window = F.when(following(2).isNotNull(), F.xxhash64(F.xxhash64("hash", following(1)), F.xxhash64(following(1), following(2))))
+    again = F.col("window").isNotNull() & (F.count("*").over(Window.partitionBy("row", "window")) > 1)
+    before = lambda n: F.lag("again", n, False).over(in_text)
+    by_word = (
+        words.select("row", "at", F.xxhash64("word").alias("hash"), F.length("word").alias("chars"), F.col("word").isin(*STOP_WORDS).alias("stop"))
+        .withColumn("window", window).withColumn("again", again).withColumn("covered", F.col("again") | before(1) | before(2))
+        .groupBy("row").agg(F.count("*").alias("n_words"), F.sum("chars").alias("word_chars"), F.count_if("stop").alias("n_stop_words"),
+                            F.count_if("covered").alias("n_repeat_words")))
+    lines = held.select("row", F.explode(F.split("text", "\n")).alias("line")).filter(F.col("line").rlike(NOT_WHITE_SPACE))
+    by_line = lines.groupBy("row", "line").count().groupBy("row").agg(F.sum("count").alias("n_lines"), F.sum(F.col("count") - 1).alias("n_dup_lines"))
+    n_symbols = F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))
+    return held.withColumn("n_symbols", n_symbols).drop("text").join(by_word, "row", "left").join(by_line, "row", "left").select(
+        "doc.*", *(F.coalesce(F.col(m).cast("long"), F.lit(0).cast("long")).alias(m) for m in MEASURES))
+
+
+def _measured_in_place(docs: DataFrame, text: str) -> DataFrame:
+    """The measures by expressions over the row's own text."""
     # A window's position fills the low 31 bits of a long below its hash: sorting plain longs rules out nearly all
     # windows that occur once, and only the rest are compared by the whole hash.
     high = lambda k: F.shiftright(k, 31)

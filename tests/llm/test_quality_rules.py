@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from cadence.llm.quality_rules import judge_quality
+import pytest
+
+from cadence.llm import quality_rules
+from cadence.llm.quality_rules import document_quality, judge_quality
 
 RNG = random.Random(4)
 
@@ -32,7 +35,9 @@ def measures(text):
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered), failed)
 
 
-def test_measures_match_plain_counting(spark):
+@pytest.mark.parametrize("long_text", [quality_rules.LONG_TEXT, 40])
+def test_measures_match_plain_counting(spark, monkeypatch, long_text):
+    monkeypatch.setattr(quality_rules, "LONG_TEXT", long_text)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], "doc_id long, text string, n_words string")
     judged = judge_quality(docs)
     rows = {r.doc_id: r for r in judged.collect()}
@@ -53,3 +58,10 @@ def test_stop_words_are_only_asked_of_languages_with_a_list(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in judge_quality(docs).filter("kept").collect()} == {1, 2, 3}
     assert {r.doc_id for r in judge_quality(docs.drop("lang")).filter("kept").collect()} == {1, 2}
+
+
+def test_documents_table(spark, tmp_path):
+    rows = [(i, t, "en", 0) for i, t in enumerate(TEXTS)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, kept int").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in document_quality(spark, str(tmp_path)).collect():
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == measures(TEXTS[r.doc_id])

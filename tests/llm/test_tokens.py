@@ -82,3 +82,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(none, os.path.join(FOLDER, VOCABULARY)).collect() == []
     assert encode_documents(none, os.path.join(FOLDER, MODEL)).collect() == []
+
+
+def test_a_vocabulary_that_keeps_case_encodes_whole_texts(spark, docs):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rows = pack_documents(docs, path).collect()
+    for i, text in enumerate(TEXTS):
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
+        assert np.concatenate([np.frombuffer(r.ids, "<u4") for r in own]).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
