@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.plans import clickstream, music, query_tables, records, rental, reviews, ssb, trip_times, trips, weblog
+from cadence.plans import cancellations, clickstream, music, query_tables, records, rental, reviews, ssb, trip_times, trips, weblog
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -36,6 +36,7 @@ CASES = [
     (clickstream.user_event_history, clickstream.USER_EVENT_HISTORY_SQL),
     (clickstream.weekly_listener_retention, clickstream.WEEKLY_LISTENER_RETENTION_SQL),
     (clickstream.listener_sessions, clickstream.LISTENER_SESSIONS_SQL),
+    (cancellations.cancellation_paths, cancellations.CANCELLATION_PATHS_SQL),
     (clickstream.weekly_song_chart, clickstream.WEEKLY_SONG_CHART_SQL),
     (trip_times.departure_last_arrival, trip_times.DEPARTURE_LAST_ARRIVAL_SQL),
     (trip_times.trips_under_way_together, trip_times.TRIPS_UNDER_WAY_TOGETHER_SQL),
