@@ -21,7 +21,6 @@ strategy to adaptive execution; a play key holding a large share of the log is s
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -248,21 +247,28 @@ def match_counts(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------- lake job
 
+LAKE_PLAY_COLS = ("userId", "firstName", "lastName", "gender", "level", "page", "song", "artist", "location", "userAgent",
+                  *PLAY_ORDER)
+
+
 def lake_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str) -> dict[str, str]:
     """Stage, drop exact repeats, build the five tables and write them as (partitioned) Parquet under ``out``.
 
     songs by (year, artist_id); time and songplays by (year, month); users and artists unpartitioned. Every
-    write overwrites, so a re-run gives the same folders. The staged inputs are read by several tables, so they
-    are kept (memory, spilling to disk) for the duration of the job; the five writes are independent and run as
-    concurrent jobs.
+    write overwrites, so a re-run gives the same folders. The inputs without repeats are staged once in the shared
+    folder, with the columns that the tables use, and emptied afterwards, as they name listeners. The five writes are
+    independent and run as concurrent jobs.
     """
     ensure_utc(spark)
-    staged_plays = dedupe_rows(plays(log)).persist(StorageLevel.MEMORY_AND_DISK)
-    staged_songs = dedupe_rows(catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    staging = scratch_path(spark, "lake-staging")
+    staged = {f"{staging}/plays": dedupe_rows(plays(log)).select(*LAKE_PLAY_COLS),
+              f"{staging}/catalog": dedupe_rows(catalog).drop("num_songs")}
     paths = {name: f"{out}/{name}" for name in ("songs", "artists", "users", "time", "songplays")}
-    facts = songplays_inner(staged_plays, staged_songs, precision="s")
-    facts = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     try:
+        run_concurrently([lambda path=path, df=df: df.write.parquet(path) for path, df in staged.items()])
+        staged_plays, staged_songs = (spark.read.schema(df.schema).parquet(path) for path, df in staged.items())
+        facts = songplays_inner(staged_plays, staged_songs, precision="s")
+        facts = facts.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
         run_concurrently([
             lambda: write_partitioned(dim_songs(staged_songs, "lake").select(*LAKE_SONGS_SCHEMA.fieldNames()),
                                       paths["songs"], ["year", "artist_id"], many_small_folders=True),
@@ -272,8 +278,8 @@ def lake_pipeline(spark: SparkSession, log: DataFrame, catalog: DataFrame, out:
             lambda: write_partitioned(facts, paths["songplays"], ["year", "month"]),
         ])
     finally:
-        staged_plays.unpersist()
-        staged_songs.unpersist()
+        for path, df in staged.items():
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
     return paths
 
 
