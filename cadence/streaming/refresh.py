@@ -77,7 +77,8 @@ class StarRefresh:
 
 
 def _smallest_per_key(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("songplay_id").agg(F.min(F.struct(*FACT_COLS)).alias("_f")).select(
+    # Dealt out by key first: few plays are repeated, so tasks that read files would sort whole parts of them in vain.
+    return facts.repartition("songplay_id").groupBy("songplay_id").agg(F.min(F.struct(*FACT_COLS)).alias("_f")).select(
         "songplay_id", *[F.col("_f")[c].alias(c) for c in FACT_COLS])
 
 
