@@ -1,8 +1,8 @@
 """Dense, ordered surrogate keys computed in parallel.
 
 A global ``row_number()`` with no partition runs in a single task. Instead, rows are range-partitioned on the order
-columns and sorted inside each partition; each row's position inside its partition is fixed by a reliable
-checkpoint; per-partition counts (one small row per partition) are turned into running offsets and joined back by
+columns and sorted inside each partition; each row's position inside its partition is fixed by writing it to the shared
+folder, as compressed Parquet; per-partition counts (one small row per partition) are turned into running offsets and joined back by
 broadcast. The broadcast side has exactly as many rows as there are partitions, so its size is bounded by
 construction. Range partitioning samples the full sort key, so even a key value holding a third of the rows is split
 over several tasks when the order columns carry tie-breakers.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.common import col_of
-from cadence.session import shared_dir
+from cadence.sinks.tables import settle
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -32,16 +32,14 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], key_col:
     Rows tied on ``order`` get consecutive keys in an unspecified order; pass tie-breakers for reproducible keys.
     ``start`` may be a Python int or a one-value Column expression (e.g. the current maximum + 1 of a target).
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # checkpoints go to the shared folder
     order_cols = [col_of(c) for c in order]
     n = _partitions(df, partitions)
     placed = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_key_part", F.spark_partition_id())
               .withColumn("_key_pos", F.monotonically_increasing_id()))
-    # Positions must not move if a task is recomputed: pin them in the shared checkpoint folder.
-    placed = placed.checkpoint(eager=True)
+    # Positions must not move if a task is recomputed.
+    placed = settle(placed, "placed-rows")
     counts = placed.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"), F.min("_key_pos").alias("_key_first"))
     before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_key_part", "_key_first",
