@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEALT_TYPES = ("string", "tinyint", "smallint", "int", "bigint", "boolean", "date", "timestamp", "timestamp_ntz")
+
 
 def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
     """Select, rename and derive columns in one projection: ``{output_name: source column name or expression}``."""
@@ -51,8 +53,14 @@ def drop_invalid_ids(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeated rows (all columns equal, NULLs equal)."""
-    return df.distinct()
+    """Remove exact repeated rows (all columns equal, NULLs equal).
+
+    Rows are dealt out by their values first. Otherwise each task that reads a file would hold all different rows of its
+    part in memory before it passes them on, and a compressed file has many. Fractions take no part in the dealing:
+    0.0 and -0.0 are equal but look different.
+    """
+    dealt = [c for c, t in df.dtypes if t in DEALT_TYPES]
+    return (df.repartition(*dealt) if dealt else df).distinct()
 
 
 def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:
