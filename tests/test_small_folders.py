@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
+
 from cadence.sinks.tables import read_partitioned, write_partitioned
 
 
@@ -26,6 +28,13 @@ def test_small_folders_equal_those_of_the_plain_writer(spark, tmp_path):
     assert names and not [f for f in names if f.endswith(".crc")]
 
 
+def test_small_files_hold_no_second_schema(spark, tmp_path):
+    rows = spark.createDataFrame([("t", 1999)], "title string, year int")
+    write_partitioned(rows, f"file:{tmp_path}", ["year"], many_small_folders=True)
+    (file,) = tmp_path.glob("year=1999/*.parquet")
+    assert not pq.read_metadata(file).metadata
+
+
 def test_small_folders_of_an_empty_table(spark, tmp_path):
     rows = spark.createDataFrame([], "title string, year int")
     write_partitioned(rows, f"file:{tmp_path}/none", ["year"], many_small_folders=True)
