@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000  # held in memory by one task while it removes repeats
 DEALT_TYPES = ("string", "tinyint", "smallint", "int", "bigint", "boolean", "date", "timestamp", "timestamp_ntz")
 
 
@@ -56,11 +57,15 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     """Remove exact repeated rows (all columns equal, NULLs equal).
 
     Rows are dealt out by their values first. Otherwise each task that reads a file would hold all different rows of its
-    part in memory before it passes them on, and a compressed file has many. Fractions take no part in the dealing:
-    0.0 and -0.0 are equal but look different.
+    part in memory before it passes them on, and a compressed file has many. The rows are counted for this, so that the
+    number of tasks follows from them, whatever the session's settings. Fractions take no part in the dealing: 0.0 and
+    -0.0 are equal but look different.
     """
     dealt = [c for c, t in df.dtypes if t in DEALT_TYPES]
-    return (df.repartition(*dealt) if dealt else df).distinct()
+    if not dealt:
+        return df.distinct()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *dealt).distinct()
 
 
 def distinct_values(df: DataFrame, cols: Iterable[str]) -> DataFrame:

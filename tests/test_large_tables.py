@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from cadence.operators import cleaning
 from cadence.operators.cleaning import dedupe_rows
 from cadence.operators.keys import assign_surrogate_keys
 from cadence.plans.recommendations import score_unheard
@@ -22,6 +23,11 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark):
     assert tree.index("HashAggregate") < tree.rindex("HashAggregate") < tree.index("Exchange") == tree.rindex("Exchange")
 
 
+def test_tasks_that_remove_repeats_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    assert dedupe_rows(spark.range(1000)).rdd.getNumPartitions() == 100
+
+
 def test_numbered_rows_are_kept_as_parquet(spark):
     keyed = assign_surrogate_keys(spark.range(100).select(F.col("id").alias("a")), ["a"])
     assert "Scan parquet" in formatted_plan(keyed)
