@@ -11,6 +11,7 @@ from cadence.operators.cleaning import dedupe_rows
 from cadence.operators.keys import assign_surrogate_keys
 from cadence.plans.recommendations import score_unheard
 from cadence.plans.together import played_together
+from cadence.sinks.tables import read_partitioned, write_partitioned
 from cadence.sources.files import stage_json_by_paths
 from cadence.streaming.refresh import _smallest_per_key
 from tests.test_plans import formatted_plan
@@ -28,6 +29,14 @@ def test_tasks_that_remove_repeats_grow_with_the_rows(spark, monkeypatch):
     assert dedupe_rows(spark.range(1000)).rdd.getNumPartitions() == 100
 
 
+def test_rows_of_few_folders_are_written_unsorted(spark, tmp_path):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(1000).selectExpr("id", "cast(id % 30 AS int) AS month")  # more folders than a task keeps open
+    write_partitioned(rows, str(tmp_path), ["month"])
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert sorted(read_partitioned(spark, str(tmp_path), rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_numbered_rows_are_kept_as_parquet(spark):
     keyed = assign_surrogate_keys(spark.range(100).select(F.col("id").alias("a")), ["a"])
     assert "Scan parquet" in formatted_plan(keyed)
