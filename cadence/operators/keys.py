@@ -30,14 +30,13 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[str | Column], key_col:
     """Add ``key_col``: ``start``, ``start + 1``, ... following ``order`` (ascending unless a Column says otherwise).
 
     Rows tied on ``order`` get consecutive keys in an unspecified order; pass tie-breakers for reproducible keys.
+    With no ``order``, rows are numbered as they lie, which spares sorting and moving them.
     ``start`` may be a Python int or a one-value Column expression (e.g. the current maximum + 1 of a target).
     """
     order_cols = [col_of(c) for c in order]
-    n = _partitions(df, partitions)
-    placed = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_key_part", F.spark_partition_id())
-              .withColumn("_key_pos", F.monotonically_increasing_id()))
+    if order_cols:
+        df = df.repartitionByRange(_partitions(df, partitions), *order_cols).sortWithinPartitions(*order_cols)
+    placed = df.withColumn("_key_part", F.spark_partition_id()).withColumn("_key_pos", F.monotonically_increasing_id())
     # Positions must not move if a task is recomputed.
     placed = settle(placed, "placed-rows")
     counts = placed.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"), F.min("_key_pos").alias("_key_first"))

@@ -37,6 +37,12 @@ def test_rows_of_few_folders_are_written_unsorted(spark, tmp_path):
     assert sorted(read_partitioned(spark, str(tmp_path), rows.schema).collect()) == sorted(rows.collect())
 
 
+def test_rows_without_an_order_are_numbered_where_they_lie(spark):
+    keyed = assign_surrogate_keys(spark.range(100, numPartitions=7), [], start=5)
+    assert sorted(r.key for r in keyed.collect()) == list(range(5, 105))
+    assert [r.key for r in keyed.orderBy("id").collect()] == list(range(5, 105))
+
+
 def test_numbered_rows_are_kept_as_parquet(spark):
     keyed = assign_surrogate_keys(spark.range(100).select(F.col("id").alias("a")), ["a"])
     assert "Scan parquet" in formatted_plan(keyed)
